@@ -1,17 +1,18 @@
-"""Pick one row per key by an ordering, as an aggregate.
-
-Picking the first row of each group with ``min``/``max`` over a struct is a
-plain aggregation: Spark combines map-side before the shuffle, so a key that
-holds a third of all rows still sends one partial row per task, and the
-result is deterministic under any partitioning because the whole row takes
-part in the comparison after the ordering columns.
+"""Pick one row per key by an ordering.
+
+``row_number() == 1`` over a window partitioned by the key: Catalyst turns
+this into a group limit that keeps the first row of each key inside every
+map task before the shuffle, and again after it. A key that holds a third
+of all rows therefore still sends one row per task across the network.
+The remaining columns break ties, so the result is deterministic under any
+partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ASC = "asc"
@@ -22,48 +23,39 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _rank_fields(order: Sequence[tuple[Column | str, str]]) -> list[Column]:
-    """Struct fields whose ascending order is the requested order, nulls last."""
-    fields = []
-    for i, (expr, direction) in enumerate(order):
-        e = _as_col(expr)
-        fields.append(e.isNull().alias(f"n{i}"))
-        if direction == DESC:
-            e = -e
-        elif direction != ASC:
-            raise ValueError(f"direction must be asc or desc, not {direction!r}")
-        fields.append(e.alias(f"v{i}"))
-    return fields
-
-
 def first_per_key(df: DataFrame, keys: dict[str, Column | str],
                   order: Sequence[tuple[Column | str, str]],
                   columns: Sequence[str]) -> DataFrame:
     """One row per key: the first in ``order`` (nulls last in each term).
 
-    ``desc`` terms must be numeric. Remaining ties go to the row whose
-    ``columns`` are smallest, so the result never depends on partitioning.
-    Returns the key columns followed by ``columns`` of the chosen row.
+    Remaining ties go to the row whose ``columns`` are smallest (nulls
+    last). Returns the key columns followed by ``columns`` of the chosen row.
     """
-    packed = F.struct(*_rank_fields(order),
-                      F.struct(*[F.col(c) for c in columns]).alias("row"))
-    picked = df.groupBy(*[_as_col(e).alias(n) for n, e in keys.items()]) \
-        .agg(F.min(packed).alias("_pick"))
-    return picked.select(*keys.keys(), *[F.col("_pick.row")[c].alias(c) for c in columns])
+    exprs = [_as_col(e) for e, _ in order]
+    keyed = df.select(*[_as_col(e).alias(f"_k_{n}") for n, e in keys.items()],
+                      *[e.alias(f"_o{i}") for i, e in enumerate(exprs)],
+                      *[F.col(c) for c in columns])
+    sort = [F.col(f"_o{i}").desc_nulls_last() if d == DESC else F.col(f"_o{i}").asc_nulls_last()
+            for i, (_, d) in enumerate(order)]
+    sort += [F.col(c).asc_nulls_last() for c in columns]
+    w = Window.partitionBy(*[f"_k_{n}" for n in keys]).orderBy(*sort)
+    first = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return first.select(*[F.col(f"_k_{n}").alias(n) for n in keys], *columns)
 
 
 def last_per_key(df: DataFrame, keys: dict[str, Column | str],
                  order: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
     """One row per key: the greatest in ``order``, null terms lowest.
 
-    Used for "the newest version wins" merges; see ``first_per_key``.
+    Used for "the newest version wins" merges; ties go to the greatest
+    ``columns``. See ``first_per_key``.
     """
-    fields = []
-    for i, expr in enumerate(order):
-        e = _as_col(expr)
-        fields.append(e.isNotNull().alias(f"n{i}"))
-        fields.append(e.alias(f"v{i}"))
-    packed = F.struct(*fields, F.struct(*[F.col(c) for c in columns]).alias("row"))
-    picked = df.groupBy(*[_as_col(e).alias(n) for n, e in keys.items()]) \
-        .agg(F.max(packed).alias("_pick"))
-    return picked.select(*keys.keys(), *[F.col("_pick.row")[c].alias(c) for c in columns])
+    exprs = [_as_col(e) for e in order]
+    keyed = df.select(*[_as_col(e).alias(f"_k_{n}") for n, e in keys.items()],
+                      *[e.alias(f"_o{i}") for i, e in enumerate(exprs)],
+                      *[F.col(c) for c in columns])
+    sort = [F.col(f"_o{i}").desc_nulls_last() for i in range(len(exprs))]
+    sort += [F.col(c).desc_nulls_last() for c in columns]
+    w = Window.partitionBy(*[f"_k_{n}" for n in keys]).orderBy(*sort)
+    last = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return last.select(*[F.col(f"_k_{n}").alias(n) for n in keys], *columns)

@@ -55,7 +55,12 @@ def _feature_stages() -> list:
 
 
 def _split(fct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    valued = _features(fct.where(F.col("global_sales").isNotNull()))
+    """Training (up to 2013) and test (2014-2016) rows with known sales.
+
+    The feature rows are cached: fitting the feature stages and the model
+    reads them many times.
+    """
+    valued = _features(fct.where(F.col("global_sales").isNotNull())).cache()
     train = valued.where(F.col("release_year") <= LAST_TRAIN_YEAR)
     test = valued.where(F.col("release_year").between(*TEST_YEARS))
     return train, test

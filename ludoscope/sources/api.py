@@ -48,8 +48,10 @@ class CatalogApiReader(DataSourceReader):
         self.runs = [int(r) for r in str(options.get("run_ids", "0")).split(",") if r != ""]
 
     def partitions(self) -> list[PageRange]:
+        """``partitions`` page ranges in all, spread over the runs."""
         n = self.last - self.first + 1
-        size = max(1, -(-n // self.ranges))
+        per_run = max(1, -(-self.ranges // max(1, len(self.runs))))
+        size = max(1, -(-n // per_run))
         return [PageRange(run, lo, min(self.last, lo + size - 1))
                 for run in self.runs for lo in range(self.first, self.last + 1, size)]
 
