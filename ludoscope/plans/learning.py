@@ -42,16 +42,17 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def _feature_stages() -> list:
+    """Impute, index and one-hot encode, assemble. The models standardise
+    features themselves, so no scaler stage is needed."""
     imputer = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_f" for c in NUMERIC], strategy="mean")
-    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"{c}_cat" for c in CATEGORICAL],
+                            outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}_f" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC]
-        + [f"{c}_vec" for c in CATEGORICAL], outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False)
-    return [imputer, *indexers, encoder, assembler, scaler]
+        + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    return [imputer, indexer, encoder, assembler]
 
 
 def _split(fct: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +73,7 @@ def hit_prediction(fct: DataFrame) -> DataFrame:
     label = (F.col("global_sales") >= HIT_UNITS).cast("double")
     model = Pipeline(stages=_feature_stages() + [
         LogisticRegression(featuresCol="features", labelCol="hit", regParam=0.1,
-                           elasticNetParam=0.0, maxIter=100)]) \
+                           elasticNetParam=0.0, maxIter=50, standardization=True)]) \
         .fit(train.withColumn("hit", label))
     scored = model.transform(test)
     p = vector_to_array("probability")[1]
@@ -86,7 +87,7 @@ def sales_from_scores(fct: DataFrame) -> DataFrame:
     y = F.log1p("global_sales")
     model = Pipeline(stages=_feature_stages() + [
         LinearRegression(featuresCol="features", labelCol="y", regParam=0.1,
-                         elasticNetParam=0.0, maxIter=100)]) \
+                         elasticNetParam=0.0, maxIter=50, standardization=True)]) \
         .fit(train.withColumn("y", y))
     return model.transform(test).select("game_name", "platform_code",
                                         F.col("prediction").alias("predicted_log_sales"))

@@ -20,9 +20,7 @@ def data_dir(scale: str) -> str:
 
 def odd_dir() -> str:
     """The small copy of the tables with nulls, repeated rows and keys."""
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 @pytest.fixture(scope="session")
