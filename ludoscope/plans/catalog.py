@@ -142,3 +142,30 @@ def fct_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def child_tables(spark: SparkSession, root: str) -> DataFrame:
     return child_rows(games_merge(spark, root))
+
+
+def games_merge_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the merged games table keyed by id and return it as written.
+
+    The merge is deterministic, so running it again over the same loads
+    writes an identical table.
+    """
+    from ludoscope.session import fresh_dir
+    from ludoscope.sinks.store import TableStore
+    store = TableStore(spark, store_root or fresh_dir(spark, "games"))
+    store.publish("games", store.write("games", games_merge(spark, root).repartition("id")))
+    return store.read("games")
+
+
+def child_tables_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the games__genres and games__platforms child tables; return both."""
+    from ludoscope.session import fresh_dir
+    from ludoscope.sinks.store import TableStore
+    store = TableStore(spark, store_root or fresh_dir(spark, "children"))
+    children = child_tables(spark, root)
+    entries = []
+    for list_name in ("genres", "platforms"):
+        name = f"games__{list_name}"
+        entries.append((name, store.write(name, children.where(F.col("list_name") == list_name)), None))
+    store.publish_many(entries)
+    return store.read("games__genres").unionByName(store.read("games__platforms"))
