@@ -19,8 +19,29 @@ ASC = "asc"
 DESC = "desc"
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _pick(df: DataFrame, keys: dict[str, Column | str],
+          order: Sequence[tuple[Column | str, str]], columns: Sequence[str]) -> DataFrame:
+    """Rows first in ``order`` per key; ``order`` terms are (expression, asc|desc),
+    nulls last. Column-name terms sort the carried column itself."""
+    extra = {}
+    sort = []
+    for i, (expr, direction) in enumerate(order):
+        if isinstance(expr, str) and expr in columns:
+            c = F.col(expr)
+        else:
+            name = f"_o{i}"
+            extra[name] = F.col(expr) if isinstance(expr, str) else expr
+            c = F.col(name)
+        sort.append(c.desc_nulls_last() if direction == DESC else c.asc_nulls_last())
+    used = {e for e, _ in order if isinstance(e, str)}
+    sort += [F.col(c).asc_nulls_last() for c in columns if c not in used]
+    keyed = df.select(*[(F.col(e) if isinstance(e, str) else e).alias(f"_k_{n}")
+                        for n, e in keys.items()],
+                      *[F.col(c) for c in columns],
+                      *[e.alias(n) for n, e in extra.items()])
+    w = Window.partitionBy(*[f"_k_{n}" for n in keys]).orderBy(*sort)
+    first = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return first.select(*[F.col(f"_k_{n}").alias(n) for n in keys], *columns)
 
 
 def first_per_key(df: DataFrame, keys: dict[str, Column | str],
@@ -31,16 +52,7 @@ def first_per_key(df: DataFrame, keys: dict[str, Column | str],
     Remaining ties go to the row whose ``columns`` are smallest (nulls
     last). Returns the key columns followed by ``columns`` of the chosen row.
     """
-    exprs = [_as_col(e) for e, _ in order]
-    keyed = df.select(*[_as_col(e).alias(f"_k_{n}") for n, e in keys.items()],
-                      *[e.alias(f"_o{i}") for i, e in enumerate(exprs)],
-                      *[F.col(c) for c in columns])
-    sort = [F.col(f"_o{i}").desc_nulls_last() if d == DESC else F.col(f"_o{i}").asc_nulls_last()
-            for i, (_, d) in enumerate(order)]
-    sort += [F.col(c).asc_nulls_last() for c in columns]
-    w = Window.partitionBy(*[f"_k_{n}" for n in keys]).orderBy(*sort)
-    first = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return first.select(*[F.col(f"_k_{n}").alias(n) for n in keys], *columns)
+    return _pick(df, keys, order, columns)
 
 
 def last_per_key(df: DataFrame, keys: dict[str, Column | str],
@@ -48,14 +60,10 @@ def last_per_key(df: DataFrame, keys: dict[str, Column | str],
     """One row per key: the greatest in ``order``, null terms lowest.
 
     Used for "the newest version wins" merges; ties go to the greatest
-    ``columns``. See ``first_per_key``.
+    ``columns`` (nulls lowest). See ``first_per_key``.
     """
-    exprs = [_as_col(e) for e in order]
-    keyed = df.select(*[_as_col(e).alias(f"_k_{n}") for n, e in keys.items()],
-                      *[e.alias(f"_o{i}") for i, e in enumerate(exprs)],
-                      *[F.col(c) for c in columns])
-    sort = [F.col(f"_o{i}").desc_nulls_last() for i in range(len(exprs))]
-    sort += [F.col(c).desc_nulls_last() for c in columns]
-    w = Window.partitionBy(*[f"_k_{n}" for n in keys]).orderBy(*sort)
-    last = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return last.select(*[F.col(f"_k_{n}").alias(n) for n in keys], *columns)
+    terms = [(e, DESC) for e in order]
+    # Tie-breakers descend as well: listed explicitly so they sort greatest first.
+    terms += [(c, DESC) for c in columns if not (isinstance(c, str) and c in
+                                                 {e for e in order if isinstance(e, str)})]
+    return _pick(df, keys, terms, columns)

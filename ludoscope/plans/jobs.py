@@ -9,6 +9,7 @@ publishes through the store's manifest only what passed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +37,37 @@ def _builders(spark: SparkSession, root: str) -> dict[str, Builder]:
     }
 
 
+def _levels(names: list[str]) -> list[list[str]]:
+    """Group tables into levels whose members depend only on earlier levels."""
+    done: set[str] = set()
+    levels = []
+    todo = list(names)
+    while todo:
+        level = [n for n in todo if all(d in done or d not in names
+                                        for d in contracts.BUILT_FROM[n])]
+        levels.append(level)
+        done.update(level)
+        todo = [n for n in todo if n not in done]
+    return levels
+
+
 def write_models(spark: SparkSession, root: str, store: TableStore,
                  names: list[str] | None = None) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Write the models in dependency order; return read-back tables and paths."""
+    """Write the models in dependency order; return read-back tables and paths.
+
+    Tables of one dependency level are independent, so their writes are
+    submitted together and Spark schedules the jobs side by side.
+    """
     builders = _builders(spark, root)
     built: dict[str, DataFrame] = {}
     paths: dict[str, str] = {}
-    for name in names or contracts.BUILD_ORDER:
-        path = store.write(name, builders[name](built))
-        paths[name] = path
-        built[name] = spark.read.parquet(path)
+    for level in _levels(names or contracts.BUILD_ORDER):
+        plans = {name: builders[name](built) for name in level}
+        with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+            written = dict(zip(plans, pool.map(lambda n: store.write(n, plans[n]), plans)))
+        for name, path in written.items():
+            paths[name] = path
+            built[name] = spark.read.parquet(path)
     return built, paths
 
 
