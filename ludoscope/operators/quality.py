@@ -49,8 +49,56 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame,
         .agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _key_values(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
+    """Long form (table_name, column_name, value) of every checked column's
+    non-null values, as text, for the unique checks."""
+    parts = [built[c.table].select(F.lit(c.table).alias("table_name"),
+                                   F.lit(c.column).alias("column_name"),
+                                   F.col(c.column).cast("string").alias("value"))
+             .where(F.col("value").isNotNull())
+             for c in checks if c.rule == UNIQUE]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _all_duplicates(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, value, occurrences) of repeated values, all
+    unique checks in one aggregation."""
+    return _key_values(checks, built).groupBy("table_name", "column_name", "value") \
+        .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+
+
+def _all_orphans(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, value, rows) of foreign keys without a parent,
+    all relationships checks in one anti join."""
+    rel = [c for c in checks if c.rule == RELATIONSHIPS]
+    child = None
+    parent = None
+    for c in rel:
+        link = F.lit(f"{c.parent_table}.{c.parent_column}").alias("link")
+        ch = built[c.table].select(F.lit(c.table).alias("table_name"),
+                                   F.lit(c.column).alias("column_name"), link,
+                                   F.col(c.column).cast("string").alias("value")) \
+            .where(F.col("value").isNotNull())
+        pa = built[c.parent_table].select(link, F.col(c.parent_column).cast("string").alias("value")) \
+            .where(F.col("value").isNotNull()).distinct()
+        child = ch if child is None else child.unionByName(ch)
+        parent = pa if parent is None else parent.unionByName(pa)
+    return child.join(parent.distinct(), ["link", "value"], "left_anti") \
+        .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def evaluate(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: table_name, column_name, rule, failures, passed."""
+    """One row per check: table_name, column_name, rule, failures, passed.
+
+    Not-null counts are one aggregation per table; all uniqueness checks
+    share one aggregation over a long (table, column, value) form, and all
+    referential checks one anti join, so the whole report is a handful of
+    shuffles however many checks there are.
+    """
+    spark = next(iter(built.values())).sparkSession
     parts = []
     by_table: dict[str, list[str]] = {}
     for c in checks:
@@ -60,16 +108,28 @@ def evaluate(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
         parts.append(null_counts(built[table], cols).select(
             F.lit(table).alias("table_name"), "column_name", F.lit(NOT_NULL).alias("rule"),
             F.col("null_rows").alias("failures")))
-    for c in checks:
-        if c.rule == UNIQUE:
-            v = duplicate_values(built[c.table], c.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif c.rule == RELATIONSHIPS:
-            v = orphan_values(built[c.table], c.column, built[c.parent_table], c.parent_column) \
-                .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
-        else:
-            continue
-        parts.append(v.select(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
-                              F.lit(c.rule).alias("rule"), F.col("failures").cast("bigint")))
+    declared = spark.createDataFrame(
+        [(c.table, c.column, c.rule) for c in checks if c.rule in (UNIQUE, RELATIONSHIPS)],
+        "table_name string, column_name string, rule string")
+    if any(c.rule == UNIQUE for c in checks):
+        dup = _all_duplicates(checks, built).groupBy("table_name", "column_name") \
+            .agg(F.count(F.lit(1)).alias("failures")).withColumn("rule", F.lit(UNIQUE))
+    else:
+        dup = None
+    if any(c.rule == RELATIONSHIPS for c in checks):
+        orph = _all_orphans(checks, built).groupBy("table_name", "column_name") \
+            .agg(F.sum("rows").alias("failures")).withColumn("rule", F.lit(RELATIONSHIPS))
+    else:
+        orph = None
+    found = [d for d in (dup, orph) if d is not None]
+    if found:
+        failures = found[0]
+        for f in found[1:]:
+            failures = failures.unionByName(f)
+        parts.append(declared.join(failures, ["table_name", "column_name", "rule"], "left")
+                     .select("table_name", "column_name", "rule",
+                             F.coalesce(F.col("failures").cast("bigint"), F.lit(0).cast("bigint"))
+                             .alias("failures")))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -78,14 +138,7 @@ def evaluate(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
 
 def unique_violations(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, value, occurrences) over the unique checks."""
-    parts = [duplicate_values(built[c.table], c.column).select(
-        F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
-        F.col("value").cast("string").alias("value"), "occurrences")
-        for c in checks if c.rule == UNIQUE]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _all_duplicates(checks, built)
 
 
 def not_null_report(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
@@ -96,14 +149,7 @@ def not_null_report(checks: list[Check], built: dict[str, DataFrame]) -> DataFra
 
 def orphan_report(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, value, rows) over the relationships checks."""
-    parts = [orphan_values(built[c.table], c.column, built[c.parent_table], c.parent_column)
-             .select(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
-                     F.col("value").cast("string").alias("value"), "rows")
-             for c in checks if c.rule == RELATIONSHIPS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _all_orphans(checks, built)
 
 
 class ContractError(RuntimeError):
