@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoscope.operators import quality
@@ -146,8 +146,7 @@ def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None
     """
     store = _store(spark, store_root, "sales-job")
     snapshot = tables.sales_rows(spark, root)
-    loaded = Observation("sales_snapshot")
-    raw_path = store.write("vgsales", snapshot.observe(loaded, F.count(F.lit(1)).alias("rows")))
+    raw_path = store.write("vgsales", snapshot)
     raw = spark.read.parquet(raw_path)
     built = {}
     paths = {"vgsales": raw_path}
@@ -163,6 +162,7 @@ def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None
         paths[name] = store.write(name, build())
         built[name] = spark.read.parquet(paths[name])
     gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built))
-    meta = {"rows": loaded.get["rows"], "columns": len(snapshot.columns)}
+    # Row count of the written snapshot comes from Parquet footers, not a scan.
+    meta = {"rows": raw.count(), "columns": len(raw.columns)}
     store.publish_many([(n, p, meta if n == "vgsales" else None) for n, p in paths.items()])
     return store.read("fct_sales")

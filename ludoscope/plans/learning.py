@@ -55,7 +55,7 @@ def _feature_stages() -> list:
     return [imputer, indexer, encoder, assembler]
 
 
-def _split(fct: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(fct: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Training (up to 2013) and test (2014-2016) rows with known sales.
 
     The feature rows are cached: fitting the feature stages and the model
@@ -64,17 +64,18 @@ def _split(fct: DataFrame) -> tuple[DataFrame, DataFrame]:
     valued = _features(fct.where(F.col("global_sales").isNotNull())).cache()
     train = valued.where(F.col("release_year") <= LAST_TRAIN_YEAR)
     test = valued.where(F.col("release_year").between(*TEST_YEARS))
-    return train, test
+    return train, test, valued
 
 
 def hit_prediction(fct: DataFrame) -> DataFrame:
     """Probability that each 2014-2016 release sells a million units."""
-    train, test = _split(fct)
+    train, test, cached = _split(fct)
     label = (F.col("global_sales") >= HIT_UNITS).cast("double")
     model = Pipeline(stages=_feature_stages() + [
         LogisticRegression(featuresCol="features", labelCol="hit", regParam=0.1,
                            elasticNetParam=0.0, maxIter=50, standardization=True)]) \
         .fit(train.withColumn("hit", label))
+    cached.unpersist()
     scored = model.transform(test)
     p = vector_to_array("probability")[1]
     return scored.select("game_name", "platform_code", p.alias("probability"),
@@ -83,12 +84,13 @@ def hit_prediction(fct: DataFrame) -> DataFrame:
 
 def sales_from_scores(fct: DataFrame) -> DataFrame:
     """Predicted ln(1 + global sales) for 2014-2016 releases."""
-    train, test = _split(fct)
+    train, test, cached = _split(fct)
     y = F.log1p("global_sales")
     model = Pipeline(stages=_feature_stages() + [
         LinearRegression(featuresCol="features", labelCol="y", regParam=0.1,
                          elasticNetParam=0.0, maxIter=50, standardization=True)]) \
         .fit(train.withColumn("y", y))
+    cached.unpersist()
     return model.transform(test).select("game_name", "platform_code",
                                         F.col("prediction").alias("predicted_log_sales"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        # A local session is one machine: its own scratch folder is shared by
+        # every task. Clusters must name a shared folder instead.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ludoscope-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a shared folder for job output")
 
