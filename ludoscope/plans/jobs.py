@@ -22,6 +22,11 @@ from ludoscope.sources import tables
 
 Builder = Callable[[dict[str, DataFrame]], DataFrame]
 
+# What each table is computed from when written. The sales fact derives its
+# dimension keys from its own columns, so it needs only staging and the seed
+# and is written alongside the dimensions.
+WRITE_DEPENDS = dict(contracts.BUILT_FROM, fct_sales=["stg_sales", "platform_seed"])
+
 # How each model is built from the already written tables (and raw inputs).
 def _builders(spark: SparkSession, root: str) -> dict[str, Builder]:
     return {
@@ -37,31 +42,31 @@ def _builders(spark: SparkSession, root: str) -> dict[str, Builder]:
     }
 
 
-def _levels(names: list[str]) -> list[list[str]]:
+def _levels(names: list[str], depends: dict[str, list[str]]) -> list[list[str]]:
     """Group tables into levels whose members depend only on earlier levels."""
     done: set[str] = set()
     levels = []
     todo = list(names)
     while todo:
-        level = [n for n in todo if all(d in done or d not in names
-                                        for d in contracts.BUILT_FROM[n])]
+        level = [n for n in todo if all(d in done or d not in names for d in depends[n])]
         levels.append(level)
         done.update(level)
         todo = [n for n in todo if n not in done]
     return levels
 
 
-def write_models(spark: SparkSession, root: str, store: TableStore,
-                 names: list[str] | None = None) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Write the models in dependency order; return read-back tables and paths.
+def write_in_levels(spark: SparkSession, store: TableStore, builders: dict[str, Builder],
+                    depends: dict[str, list[str]],
+                    built: dict[str, DataFrame] | None = None) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write tables in dependency order; return the read-back tables and paths.
 
     Tables of one dependency level are independent, so their writes are
-    submitted together and Spark schedules the jobs side by side.
+    submitted together and Spark schedules the jobs side by side. Each
+    builder gets the already written tables.
     """
-    builders = _builders(spark, root)
-    built: dict[str, DataFrame] = {}
+    built = dict(built or {})
     paths: dict[str, str] = {}
-    for level in _levels(names or contracts.BUILD_ORDER):
+    for level in _levels(list(builders), depends):
         plans = {name: builders[name](built) for name in level}
         with ThreadPoolExecutor(max_workers=len(plans)) as pool:
             written = dict(zip(plans, pool.map(lambda n: store.write(n, plans[n]), plans)))
@@ -71,6 +76,14 @@ def write_models(spark: SparkSession, root: str, store: TableStore,
     return built, paths
 
 
+def write_models(spark: SparkSession, root: str, store: TableStore,
+                 names: list[str] | None = None) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write the nine models in dependency order; return read-back tables and paths."""
+    builders = _builders(spark, root)
+    chosen = {n: builders[n] for n in (names or contracts.BUILD_ORDER)}
+    return write_in_levels(spark, store, chosen, WRITE_DEPENDS)
+
+
 def _store(spark: SparkSession, store_root: str | None, label: str) -> TableStore:
     return TableStore(spark, store_root or fresh_dir(spark, label))
 
@@ -146,21 +159,18 @@ def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None
     """
     store = _store(spark, store_root, "sales-job")
     snapshot = tables.sales_rows(spark, root)
-    raw_path = store.write("vgsales", snapshot)
-    raw = spark.read.parquet(raw_path)
-    built = {}
-    paths = {"vgsales": raw_path}
-    steps = {
-        "platform_seed": lambda: tables.platform_lookup(spark, root),
-        "stg_sales": lambda: sales.stage_sales(raw),
-        "dim_genre": lambda: sales.dim_genre(built["stg_sales"]),
-        "dim_publisher": lambda: sales.dim_publisher(built["stg_sales"]),
-        "dim_platform": lambda: sales.dim_platform(built["stg_sales"], built["platform_seed"]),
-        "fct_sales": lambda: sales.fact_sales(built["stg_sales"], built["platform_seed"]),
+    steps: dict[str, Builder] = {
+        "vgsales": lambda t: snapshot,
+        "platform_seed": lambda t: tables.platform_lookup(spark, root),
+        "stg_sales": lambda t: sales.stage_sales(t["vgsales"]),
+        "dim_genre": lambda t: sales.dim_genre(t["stg_sales"]),
+        "dim_publisher": lambda t: sales.dim_publisher(t["stg_sales"]),
+        "dim_platform": lambda t: sales.dim_platform(t["stg_sales"], t["platform_seed"]),
+        "fct_sales": lambda t: sales.fact_sales(t["stg_sales"], t["platform_seed"]),
     }
-    for name, build in steps.items():
-        paths[name] = store.write(name, build())
-        built[name] = spark.read.parquet(paths[name])
+    depends = dict(WRITE_DEPENDS, vgsales=[], stg_sales=["vgsales"])
+    built, paths = write_in_levels(spark, store, steps, depends)
+    raw = built["vgsales"]
     gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built))
     # Row count of the written snapshot comes from Parquet footers, not a scan.
     meta = {"rows": raw.count(), "columns": len(raw.columns)}
