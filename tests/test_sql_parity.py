@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ludoscope.plans import (catalog, catalog_sql, history, matching, matching_sql, reports,
-                             sales, sales_sql)
+from ludoscope.plans import (catalog, catalog_sql, history, history_sql, matching, matching_sql,
+                             reports, reports_sql, sales, sales_sql)
 from tests.conftest import data_dir, duckdb_rows, normalise, odd_dir
 
 RAW = ["sales_rows", "platform_lookup", "game_records", "api_pages"]
@@ -33,6 +33,33 @@ CASES = {
     "load_metrics": (history.load_metrics_query, catalog_sql.LOAD_METRICS_SQL),
     "fct_enriched": (matching.fct_enriched, matching_sql.FCT_ENRICHED_SQL),
     "match_coverage": (matching.match_coverage_query, matching_sql.MATCH_COVERAGE_SQL),
+    "report_genre_trends": (reports.report_genre_trends, reports_sql.REPORT_GENRE_TRENDS_SQL),
+    "report_regional_preferences": (reports.report_regional_preferences,
+                                    reports_sql.REPORT_REGIONAL_PREFERENCES_SQL),
+    "manufacturer_region_share": (reports.manufacturer_region_share_query,
+                                  reports_sql.MANUFACTURER_REGION_SHARE_SQL),
+    "report_niche_share": (reports.report_niche_share, reports_sql.REPORT_NICHE_SHARE_SQL),
+    "esrb_rating_sales": (reports.esrb_rating_sales_query, reports_sql.ESRB_RATING_SALES_SQL),
+    "publisher_ranking_by_year": (reports.publisher_ranking_by_year_query,
+                                  reports_sql.PUBLISHER_RANKING_BY_YEAR_SQL),
+    "platform_lifecycle": (reports.platform_lifecycle_query, reports_sql.PLATFORM_LIFECYCLE_SQL),
+    "cross_platform_titles": (reports.cross_platform_titles_query, reports_sql.CROSS_PLATFORM_TITLES_SQL),
+    "publisher_yoy_growth": (reports.publisher_yoy_growth_query, reports_sql.PUBLISHER_YOY_GROWTH_SQL),
+    "platform_rolling_sales": (reports.platform_rolling_sales_query,
+                               reports_sql.PLATFORM_ROLLING_SALES_SQL),
+    "score_gap_by_genre": (reports.score_gap_by_genre_query, reports_sql.SCORE_GAP_BY_GENRE_SQL),
+    "publisher_genre_concentration": (reports.publisher_genre_concentration_query,
+                                      reports_sql.PUBLISHER_GENRE_CONCENTRATION_SQL),
+    "report_score_sales_corr": (reports.report_score_sales_corr, reports_sql.REPORT_SCORE_SALES_CORR_SQL),
+    "genre_playtime_stats": (reports.genre_playtime_stats_query, reports_sql.GENRE_PLAYTIME_STATS_SQL),
+    "sales_duplicate_profile": (sales.sales_duplicate_profile, reports_sql.SALES_DUPLICATE_PROFILE_SQL),
+    "catalog_name_dedup": (matching.catalog_name_dedup, history_sql.CATALOG_NAME_DEDUP_SQL),
+    "late_updates": (history.late_updates_query, history_sql.LATE_UPDATES_SQL),
+    "topk_by_rating": (history.topk_by_rating, history_sql.TOPK_BY_RATING_SQL),
+    "catalog_as_of": (history.catalog_as_of, history_sql.CATALOG_AS_OF_SQL),
+    "unmatched_sales_titles": (matching.unmatched_sales_titles, history_sql.UNMATCHED_SALES_TITLES_SQL),
+    "release_year_conflicts": (matching.release_year_conflicts_query,
+                               history_sql.RELEASE_YEAR_CONFLICTS_SQL),
 }
 
 
