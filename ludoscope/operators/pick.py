@@ -39,7 +39,10 @@ def _pick(df: DataFrame, keys: dict[str, Column | str],
                         for n, e in keys.items()],
                       *[F.col(c) for c in columns],
                       *[e.alias(n) for n, e in extra.items()])
-    w = Window.partitionBy(*[f"_k_{n}" for n in keys]).orderBy(*sort)
+    # A 64-bit hash of the key leads the partitioning, so sorting compares
+    # fixed-width prefixes instead of long keys such as titles.
+    key_cols = [F.col(f"_k_{n}") for n in keys]
+    w = Window.partitionBy(F.xxhash64(*key_cols), *key_cols).orderBy(*sort)
     first = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return first.select(*[F.col(f"_k_{n}").alias(n) for n in keys], *columns)
 

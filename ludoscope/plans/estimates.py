@@ -24,14 +24,13 @@ def approx_distinct_titles(fct: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
         F.approx_count_distinct("game_name", rsd).cast("bigint").alias("distinct_titles"))
 
 
-def approx_sales_quantiles(fct: DataFrame, dim_genre: DataFrame,
+def approx_sales_quantiles(fct: DataFrame, dim_genre: DataFrame | None = None,
                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of per-row global sales by genre."""
     valued = fct.where(F.col("global_sales").isNotNull())
-    per = valued.groupBy("genre_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("global_sales", list(QUANTILES), accuracy).alias("_q"))
-    named = per.join(dim_genre, "genre_id", "left")
+    named = reports._grouped(valued, dim_genre, "genre_id", "genre_name", [],
+                             F.count(F.lit(1)).alias("n"),
+                             F.percentile_approx("global_sales", list(QUANTILES), accuracy).alias("_q"))
     return named.select("genre_name", "n", F.col("_q")[0].alias("p50"),
                         F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
@@ -56,7 +55,7 @@ def approx_distinct_titles_query(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_sales_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     m = reports.SalesMarts(spark, root)
-    return approx_sales_quantiles(m.fct, m.dim_genre)
+    return approx_sales_quantiles(m.fct)
 
 
 def sample_sales_by_platform(spark: SparkSession, root: str, fraction: float = 0.01,

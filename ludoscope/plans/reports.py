@@ -28,12 +28,17 @@ NICHE_GENRES = ("Puzzle", "Adventure", "Strategy")
 
 
 class SalesMarts:
-    """The staged sales, its dimensions and the fact, built from one scan."""
+    """The staged sales, its dimensions and the fact, built from one scan.
+
+    ``fct`` carries the genre and publisher names its keys resolve to, so
+    the analyses below group by name directly and the staging is computed
+    once per query instead of once for the fact and again per dimension.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.stg = sales.stg_sales(spark, root)
         self.seed = tables.platform_lookup(spark, root)
-        self.fct = sales.fact_sales(self.stg, self.seed)
+        self.fct = sales.fact_sales(self.stg, self.seed, with_names=True)
 
     @property
     def dim_genre(self) -> DataFrame:
@@ -44,9 +49,17 @@ class SalesMarts:
         return sales.dim_publisher(self.stg)
 
 
-def _named(agg: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-    """Swap an aggregated dimension key for the dimension's name (null key -> null)."""
-    return agg.join(dim, key, "left").drop(key)
+def _grouped(fct: DataFrame, dim: DataFrame | None, key: str, name: str,
+             by: Sequence[str], *aggs) -> DataFrame:
+    """Aggregate ``fct`` by ``by`` and a dimension, named (null key -> null name).
+
+    When the fact carries the dimension's name column it is grouped on
+    directly; otherwise the aggregate is grouped by key and the names are
+    joined to the (small) aggregated result.
+    """
+    if name in fct.columns:
+        return fct.groupBy(*by, name).agg(*aggs)
+    return fct.groupBy(*by, key).agg(*aggs).join(dim, key, "left").drop(key)
 
 
 def _share_of_whole(df: DataFrame, part: str = "sales", over: Sequence[str] = ()) -> DataFrame:
@@ -79,10 +92,10 @@ def top_games(fct: DataFrame, k: int = 10) -> DataFrame:
                       "game_name", "global_sales")
 
 
-def genre_share(fct: DataFrame, dim_genre: DataFrame) -> DataFrame:
+def genre_share(fct: DataFrame, dim_genre: DataFrame | None = None) -> DataFrame:
     """Sales and share per genre; rows without a genre form a null-named group."""
-    per_genre = fct.groupBy("genre_id").agg(money_sum("global_sales").alias("sales"))
-    named = _named(per_genre, dim_genre, "genre_id", "genre_name")
+    named = _grouped(fct, dim_genre, "genre_id", "genre_name", [],
+                     money_sum("global_sales").alias("sales"))
     return _share_of_whole(named).select("genre_name", "sales", "pct")
 
 
@@ -113,10 +126,10 @@ def region_sales(fct: DataFrame) -> DataFrame:
     return _share_of_whole(_unpivot_regions(sums, [])).select("region", "sales", "pct")
 
 
-def genre_trends(fct: DataFrame, dim_genre: DataFrame) -> DataFrame:
+def genre_trends(fct: DataFrame, dim_genre: DataFrame | None = None) -> DataFrame:
     """Sales per genre and release year with its share of the year's sales."""
-    per = fct.groupBy("release_year", "genre_id").agg(money_sum("global_sales").alias("sales"))
-    named = _named(per, dim_genre, "genre_id", "genre_name")
+    named = _grouped(fct, dim_genre, "genre_id", "genre_name", ["release_year"],
+                     money_sum("global_sales").alias("sales"))
     return _share_of_whole(named, over=["release_year"]) \
         .select("release_year", "genre_name", "sales", "pct")
 
@@ -154,19 +167,20 @@ def score_sales_corr(enriched: DataFrame) -> DataFrame:
                 F.when(F.col("n") >= 2, F.col("r")).alias("r"))
 
 
-def regional_preferences(fct: DataFrame, dim_genre: DataFrame) -> DataFrame:
+def regional_preferences(fct: DataFrame, dim_genre: DataFrame | None = None) -> DataFrame:
     """Each genre's share of sales within each region."""
-    per = fct.groupBy("genre_id").agg(*[money_sum(c).alias(c) for c in REGION_COLUMNS.values()])
-    long = _unpivot_regions(per, ["genre_id"])
-    named = _named(long, dim_genre, "genre_id", "genre_name")
+    per = _grouped(fct, dim_genre, "genre_id", "genre_name", [],
+                   *[money_sum(c).alias(c) for c in REGION_COLUMNS.values()])
+    named = _unpivot_regions(per, ["genre_name"])
     return _share_of_whole(named, over=["region"]).select("region", "genre_name", "sales", "pct")
 
 
-def publisher_ranking_by_year(fct: DataFrame, dim_publisher: DataFrame, k: int = 5) -> DataFrame:
+def publisher_ranking_by_year(fct: DataFrame, dim_publisher: DataFrame | None = None,
+                              k: int = 5) -> DataFrame:
     """The k best-selling publishers of each release year."""
-    per = fct.where(F.col("release_year").isNotNull() & F.col("publisher_id").isNotNull()) \
-        .groupBy("release_year", "publisher_id").agg(money_sum("global_sales").alias("sales"))
-    named = per.join(dim_publisher, "publisher_id", "inner")
+    rows = fct.where(F.col("release_year").isNotNull() & F.col("publisher_id").isNotNull())
+    named = _grouped(rows, dim_publisher, "publisher_id", "publisher_name", ["release_year"],
+                     money_sum("global_sales").alias("sales"))
     w = Window.partitionBy("release_year").orderBy(F.col("sales").desc_nulls_last(),
                                                    F.col("publisher_name").asc())
     ranked = named.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -219,33 +233,34 @@ def manufacturer_region_share(fct: DataFrame) -> DataFrame:
     return _share_of_whole(long, over=["region"]).select("region", "manufacturer", "sales", "pct")
 
 
-def publisher_genre_concentration(fct: DataFrame, dim_genre: DataFrame,
-                                  dim_publisher: DataFrame) -> DataFrame:
+def publisher_genre_concentration(fct: DataFrame, dim_genre: DataFrame | None = None,
+                                  dim_publisher: DataFrame | None = None) -> DataFrame:
     """Herfindahl index of publishers' sales within each genre, and the leader."""
     rows = fct.where(F.col("genre_id").isNotNull() & F.col("publisher_id").isNotNull()
                      & F.col("global_sales").isNotNull())
-    per = rows.groupBy("genre_id", "publisher_id").agg(money_sum("global_sales").alias("sales"))
-    per = per.join(dim_publisher, "publisher_id", "inner")
-    w = Window.partitionBy("genre_id")
+    if "genre_name" not in rows.columns:
+        rows = rows.join(dim_genre, "genre_id").join(dim_publisher, "publisher_id")
+    per = rows.groupBy("genre_name", "publisher_name").agg(money_sum("global_sales").alias("sales"))
+    w = Window.partitionBy("genre_name")
     shares = per.withColumn("share", pct(F.col("sales"), F.sum("sales").over(w)))
-    summary = shares.groupBy("genre_id").agg(
+    summary = shares.groupBy("genre_name").agg(
         F.count(F.lit(1)).alias("publishers"),
         F.sum(F.col("share") * F.col("share")).alias("hhi"))
-    top = first_per_key(shares, {"genre_id": "genre_id"},
+    top = first_per_key(shares, {"genre_name": "genre_name"},
                         [("sales", DESC), ("publisher_name", ASC)], ["publisher_name", "share"])
-    return summary.join(top, "genre_id").join(dim_genre, "genre_id").select(
+    return summary.join(top, "genre_name").select(
         "genre_name", "publishers", "hhi",
         F.col("publisher_name").alias("top_publisher"), F.col("share").alias("top_share"))
 
 
-def publisher_yoy_growth(fct: DataFrame, dim_publisher: DataFrame) -> DataFrame:
+def publisher_yoy_growth(fct: DataFrame, dim_publisher: DataFrame | None = None) -> DataFrame:
     """Each publisher's sales per year against the year before."""
-    per = fct.where(F.col("release_year").isNotNull() & F.col("publisher_id").isNotNull()) \
-        .groupBy("publisher_id", "release_year").agg(money_sum("global_sales").alias("sales"))
-    prev = per.select("publisher_id", (F.col("release_year") + 1).alias("release_year"),
+    rows = fct.where(F.col("release_year").isNotNull() & F.col("publisher_id").isNotNull())
+    per = _grouped(rows, dim_publisher, "publisher_id", "publisher_name", ["release_year"],
+                   money_sum("global_sales").alias("sales"))
+    prev = per.select("publisher_name", (F.col("release_year") + 1).alias("release_year"),
                       F.col("sales").alias("prev_sales"))
-    joined = per.join(prev, ["publisher_id", "release_year"], "left") \
-        .join(dim_publisher, "publisher_id", "inner")
+    joined = per.join(prev, ["publisher_name", "release_year"], "left")
     growth = F.when(F.col("prev_sales") != 0,
                     (F.col("sales") - F.col("prev_sales")) * 100.0 / F.col("prev_sales"))
     return joined.select("publisher_name", "release_year", "sales", "prev_sales",
@@ -262,14 +277,14 @@ def platform_rolling_sales(fct: DataFrame) -> DataFrame:
     return per.select("platform_code", "release_year", "sales", rolling.alias("rolling_3y"))
 
 
-def score_gap_by_genre(fct: DataFrame, dim_genre: DataFrame) -> DataFrame:
+def score_gap_by_genre(fct: DataFrame, dim_genre: DataFrame | None = None) -> DataFrame:
     """Mean press score against mean user score (scaled to 100) per genre."""
     both = F.col("critic_score").isNotNull() & F.col("user_score").isNotNull()
-    per = fct.where(F.col("genre_id").isNotNull()).groupBy("genre_id").agg(
-        F.count(F.when(both, 1)).alias("rated"),
-        F.avg(F.when(both, F.col("critic_score"))).alias("avg_critic"),
-        F.avg(F.when(both, F.col("user_score") * 10.0)).alias("avg_user"))
-    return per.join(dim_genre, "genre_id").select(
+    per = _grouped(fct.where(F.col("genre_id").isNotNull()), dim_genre, "genre_id", "genre_name", [],
+                   F.count(F.when(both, 1)).alias("rated"),
+                   F.avg(F.when(both, F.col("critic_score"))).alias("avg_critic"),
+                   F.avg(F.when(both, F.col("user_score") * 10.0)).alias("avg_user"))
+    return per.select(
         "genre_name", "rated", "avg_critic", "avg_user",
         (F.col("avg_critic") - F.col("avg_user")).alias("gap"))
 
@@ -300,7 +315,7 @@ def report_top_games(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def report_genre_share(spark: SparkSession, root: str) -> DataFrame:
     m = SalesMarts(spark, root)
-    return genre_share(m.fct, m.dim_genre)
+    return genre_share(m.fct)
 
 
 def report_niche_share(spark: SparkSession, root: str,
@@ -318,7 +333,7 @@ def report_region_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def report_genre_trends(spark: SparkSession, root: str) -> DataFrame:
     m = SalesMarts(spark, root)
-    return genre_trends(m.fct, m.dim_genre)
+    return genre_trends(m.fct)
 
 
 def report_platform_dominance(spark: SparkSession, root: str) -> DataFrame:
@@ -332,12 +347,12 @@ def report_score_sales_corr(spark: SparkSession, root: str) -> DataFrame:
 
 def report_regional_preferences(spark: SparkSession, root: str) -> DataFrame:
     m = SalesMarts(spark, root)
-    return regional_preferences(m.fct, m.dim_genre)
+    return regional_preferences(m.fct)
 
 
 def publisher_ranking_by_year_query(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     m = SalesMarts(spark, root)
-    return publisher_ranking_by_year(m.fct, m.dim_publisher, k)
+    return publisher_ranking_by_year(m.fct, k=k)
 
 
 def platform_lifecycle_query(spark: SparkSession, root: str) -> DataFrame:
@@ -358,12 +373,12 @@ def manufacturer_region_share_query(spark: SparkSession, root: str) -> DataFrame
 
 def publisher_genre_concentration_query(spark: SparkSession, root: str) -> DataFrame:
     m = SalesMarts(spark, root)
-    return publisher_genre_concentration(m.fct, m.dim_genre, m.dim_publisher)
+    return publisher_genre_concentration(m.fct)
 
 
 def publisher_yoy_growth_query(spark: SparkSession, root: str) -> DataFrame:
     m = SalesMarts(spark, root)
-    return publisher_yoy_growth(m.fct, m.dim_publisher)
+    return publisher_yoy_growth(m.fct)
 
 
 def platform_rolling_sales_query(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +387,7 @@ def platform_rolling_sales_query(spark: SparkSession, root: str) -> DataFrame:
 
 def score_gap_by_genre_query(spark: SparkSession, root: str) -> DataFrame:
     m = SalesMarts(spark, root)
-    return score_gap_by_genre(m.fct, m.dim_genre)
+    return score_gap_by_genre(m.fct)
 
 
 def genre_playtime_stats_query(spark: SparkSession, root: str) -> DataFrame:

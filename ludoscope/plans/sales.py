@@ -124,12 +124,14 @@ def global_sales(*regions: str) -> F.Column:
     return F.round(total, 2).cast("double")
 
 
-def fact_sales(stg: DataFrame, seed: DataFrame) -> DataFrame:
+def fact_sales(stg: DataFrame, seed: DataFrame, with_names: bool = False) -> DataFrame:
     """Sales fact: one row per staged row, dimensions resolved, total recomputed.
 
     The seed is a small lookup keyed by code, so the join is a broadcast
     hash join when the planner sees its size, a shuffle join otherwise; the
-    codes are unique, so it never multiplies rows.
+    codes are unique, so it never multiplies rows. ``with_names`` adds
+    ``genre_name`` and ``publisher_name``, the dimension names the keys
+    resolve to, so analyses need not join the dimensions back.
     """
     lookup = seed.select("platform_code", "platform_name", "manufacturer")
     joined = stg.join(lookup, stg["platform"] == lookup["platform_code"], "left")
@@ -143,6 +145,9 @@ def fact_sales(stg: DataFrame, seed: DataFrame) -> DataFrame:
         *REGIONS,
         global_sales(*REGIONS).alias("global_sales"),
         "critic_score", "critic_count", "user_score", "user_count",
+        *([F.when(F.col("genre") != "", F.col("genre")).alias("genre_name"),
+           F.when(F.col("publisher") != "", F.col("publisher")).alias("publisher_name")]
+          if with_names else []),
     )
 
 

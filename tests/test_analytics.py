@@ -99,10 +99,9 @@ def test_sketches_within_their_bounds(spark):
              m.fct.groupBy("platform_code").agg(F.count_distinct("game_name").alias("n")).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-    q = estimates.approx_sales_quantiles(m.fct, m.dim_genre).collect()
+    q = estimates.approx_sales_quantiles(m.fct).collect()
     values: dict = {}
-    for r in m.fct.join(m.dim_genre, "genre_id", "left").where("global_sales IS NOT NULL") \
-            .select("genre_name", "global_sales").collect():
+    for r in m.fct.where("global_sales IS NOT NULL").select("genre_name", "global_sales").collect():
         values.setdefault(r[0], []).append(r[1])
     for r in q:
         vs = values[r["genre_name"]]
