@@ -2,9 +2,10 @@
 
 Components are found by min-label propagation with pointer jumping: each
 round every node takes the smallest label among itself and its neighbours,
-then the label of its label. Each round is two joins and one aggregation
-(combined map-side). The label table is checkpointed every round, which
-keeps the plan short and lets a lost executor recompute one round only.
+then the label its new label had in the previous round. Each round is two joins and one aggregation
+(combined map-side). The label table is kept in memory between rounds and
+checkpointed every few rounds, which keeps the plan short and bounds what
+a lost executor makes Spark recompute.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ludoscope.session import checkpoint_root
 
+CHECKPOINT_EVERY = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node of its component.
@@ -26,17 +29,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
-        spread = labels.join(offered, "node", "left") \
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        hop = spread.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
-        jumped = spread.join(hop, spread["label"] == hop["_via"], "left") \
-            .select("node", F.least("label", F.coalesce("_next", "label")).alias("label")) \
-            .checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+        spread = labels.join(offered, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"))
+        # Jump through the previous round's labels, which are materialised,
+        # so this round's propagation is computed once.
+        hop = labels.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
+        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
+            "node", F.least("label", F.coalesce("_next", "label")).alias("label"),
+            (F.col("changed") | F.coalesce(F.col("_next") < F.col("label"), F.lit(False)))
+            .alias("changed"))
+        if rounds % CHECKPOINT_EVERY == 0:
+            jumped = jumped.checkpoint()
+        else:
+            jumped = jumped.cache()
+        any_change = jumped.where("changed").limit(1).count() > 0
+        labels.unpersist()
+        labels = jumped.select("node", "label")
+        if not any_change:
+            result = labels.select("node", F.col("label").alias("component"))
+            return result

@@ -104,12 +104,13 @@ def catalog_clusters(fct_catalog: DataFrame, k: int = 5) -> DataFrame:
     Features are mean-imputed and standardised so no unit dominates.
     """
     df = fct_catalog.select("game_id", "game_name",
-                            *[F.col(c).cast("double").alias(c) for c in KMEANS_FEATURES])
+                            *[F.col(c).cast("double").alias(c) for c in KMEANS_FEATURES]).cache()
     stages = [Imputer(inputCols=KMEANS_FEATURES, outputCols=[f"{c}_f" for c in KMEANS_FEATURES]),
               VectorAssembler(inputCols=[f"{c}_f" for c in KMEANS_FEATURES], outputCol="raw"),
               StandardScaler(inputCol="raw", outputCol="features", withMean=True),
               KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")]
     model = Pipeline(stages=stages).fit(df)
+    df.unpersist()
     return model.transform(df).select("game_id", "game_name", *KMEANS_FEATURES,
                                       F.col("cluster").cast("int"))
 

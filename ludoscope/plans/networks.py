@@ -20,17 +20,22 @@ from pyspark.sql import functions as F
 
 from ludoscope.operators.graph import connected_components
 from ludoscope.plans import sales
+from ludoscope.session import checkpoint_root
 
 DAMPING = 0.85
 
 
 def studio_components(stg: DataFrame) -> DataFrame:
     """Each publisher or developer with its network's smallest name and size."""
+    checkpoint_root(stg.sparkSession)
+    # Distinct (publisher, developer) pairs, computed once and checkpointed:
+    # both the node and the edge lists come from them.
+    pairs = stg.select("publisher", "developer").distinct().checkpoint()
     pub = F.col("publisher")
     dev = F.col("developer")
-    nodes = stg.select(pub.alias("node")).unionByName(stg.select(dev.alias("node"))) \
+    nodes = pairs.select(pub.alias("node")).unionByName(pairs.select(dev.alias("node"))) \
         .where(F.col("node") != "").distinct()
-    edges = stg.where((pub != "") & (dev != "")).select(pub.alias("src"), dev.alias("dst")).distinct()
+    edges = pairs.where((pub != "") & (dev != "")).select(pub.alias("src"), dev.alias("dst"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("studio"), "component", "size")
@@ -39,18 +44,23 @@ def studio_components(stg: DataFrame) -> DataFrame:
 def title_cooccurrence(fct: DataFrame) -> tuple[list[str], np.ndarray]:
     """Platform codes and the matrix of distinct titles shared by each pair."""
     spark = fct.sparkSession
-    incidence = fct.select("game_name", "platform_code").distinct()
+    incidence = fct.select("game_name", "platform_code").distinct().cache()
     codes = sorted(r["platform_code"] for r in
                    incidence.select("platform_code").distinct().collect())
+    n = len(codes)
     index = spark.createDataFrame(list(enumerate(codes)), "idx int, platform_code string")
     indexed = incidence.join(index, "platform_code").select("game_name", "idx")
-    vectors = indexed.groupBy("game_name").pivot("idx", list(range(len(codes)))) \
-        .agg(F.lit(1)).na.fill(0)
+    # One 0/1 vector per title over the platform indices.
+    members = indexed.groupBy("game_name").agg(F.collect_set("idx").alias("_on"))
+    vectors = members.select("game_name", F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        lambda i: F.when(F.array_contains("_on", i), 1).otherwise(0)).alias("vec"))
     counts = indexed.join(vectors, "game_name").groupBy("idx") \
-        .agg(*[F.sum(F.col(f"`{i}`")).alias(f"c{i}") for i in range(len(codes))])
-    w = np.zeros((len(codes), len(codes)))
+        .agg(*[F.sum(F.col("vec")[i]).alias(f"c{i}") for i in range(n)])
+    w = np.zeros((n, n))
     for row in counts.collect():
-        w[row["idx"]] = [row[f"c{i}"] for i in range(len(codes))]
+        w[row["idx"]] = [row[f"c{i}"] for i in range(n)]
+    incidence.unpersist()
     np.fill_diagonal(w, 0.0)
     return codes, w
 
