@@ -97,7 +97,10 @@ def _replay(path: str, part: PageRange) -> Iterator[tuple]:
         if row is None:
             yield part.run_id, page, None, 404, None
         else:
-            yield part.run_id, page, row["requested_at"], row["status"], row["body"]
+            at = row["requested_at"]
+            if at is not None and at.tzinfo is None:   # stored instants are UTC
+                at = at.replace(tzinfo=dt.timezone.utc)
+            yield part.run_id, page, at, row["status"], row["body"]
 
 
 class CatalogApiDataSource(DataSource):
