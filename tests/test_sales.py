@@ -117,3 +117,12 @@ def test_reports_edge_rules(spark, seed):
     niche = reports.niche_share(fct, []).collect()[0]
     assert niche["niche_sales"] is None
     assert reports.niche_share(fct, ["Action"]).collect()[0]["pct"] == pytest.approx(100.0)
+
+
+def test_score_bands(spark):
+    rows = [(None, 1.0), (10, 2.0), (49, 3.0), (50, 4.0), (59, 5.0), (95, 6.0), (100, None)]
+    enriched = spark.createDataFrame(rows, "metacritic_score bigint, global_sales double")
+    got = {r["score_band"]: (r["band_start"], r["rows"], r["sales"])
+           for r in reports.score_band_sales(enriched).collect()}
+    assert got == {None: (None, 1, 1.0), "0-49": (0, 2, 5.0), "50-59": (50, 2, 9.0),
+                   "90-100": (90, 2, 6.0)}
