@@ -167,3 +167,24 @@ def test_as_of_and_history(spark):
     assert versions == [(1, 3.0, False), (2, 4.0, False), (3, 3.0, True)]
     late = history.late_updates(flat).collect()
     assert [(r["load_id"]) for r in late] == [4]
+
+
+def test_version_history_equals_brute_force(spark):
+    for root in (data_dir("sf0.01"), odd_dir()):
+        flat = catalog.flatten_game_records(tables.game_records(spark, root))
+        winners = {}
+        for r in history.load_winners(flat).collect():
+            winners.setdefault(r["id"], []).append(r)
+        want = []
+        for gid, ws in winners.items():
+            ws.sort(key=lambda r: (r["loaded_at"], r["load_id"]))
+            versions = []
+            for w in ws:
+                sig = tuple(w[c] for c in history.VERSION_FIELDS)
+                if not versions or versions[-1][1] != sig:
+                    versions.append((w["loaded_at"], sig))
+            for i, (start, sig) in enumerate(versions):
+                end = versions[i + 1][0] if i + 1 < len(versions) else None
+                want.append((gid, i + 1, start, end, end is None, *sig))
+        got = history.version_history(flat).collect()
+        assert normalise(got) == normalise(want)
