@@ -55,3 +55,19 @@ FROM ({FCT_SALES_SQL}) s
 JOIN ({FCT_CATALOG_SQL}) c ON {title_key('s.game_name')} = {title_key('c.game_name')}
 WHERE s.release_year <= 2016 AND c.release_year IS NOT NULL AND c.release_year <> s.release_year
 """
+
+_EARLY_FCT_SQL = FCT_CATALOG_SQL.replace(
+    "FROM game_records", "FROM game_records WHERE loaded_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'")
+
+CATALOG_FACT_INCREMENTAL_SQL = f"""
+WITH target AS ({_EARLY_FCT_SQL}),
+source AS ({FCT_CATALOG_SQL}),
+mark AS (SELECT max(updated_at) AS m, count(*) AS n FROM target),
+delta AS (
+  SELECT s.* FROM source s, mark
+  WHERE mark.n = 0 OR s.updated_at > mark.m
+)
+SELECT * FROM target WHERE game_id NOT IN (SELECT game_id FROM delta)
+UNION ALL
+SELECT * FROM delta
+"""

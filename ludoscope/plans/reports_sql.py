@@ -198,3 +198,32 @@ SELECT g.k_name AS game_name, g.k_platform AS platform, g.rows, g.distinct_rows,
          AS dropped_global_sales
 FROM g JOIN best b ON g.k_name = b.k_name AND g.k_platform = b.k_platform AND b.rn = 1
 """
+
+
+def _profile_row(column: str, text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE {column} IS NOT NULL AND trim({column}, ' ') = '')" if text else "0"
+    x = column
+    invalid = {
+        "YEAR_OF_RELEASE": f"isnan({x}) OR {x} <> floor({x}) OR {x} < 1950 OR {x} > 2030",
+        "CRITIC_SCORE": f"isnan({x}) OR {x} < 0 OR {x} > 100",
+        "CRITIC_COUNT": f"isnan({x}) OR {x} < 0 OR {x} <> floor({x})",
+        "USER_COUNT": f"isnan({x}) OR {x} < 0 OR {x} <> floor({x})",
+        "USER_SCORE": (f"trim({x}, ' ') <> '' AND NOT coalesce(regexp_full_match(trim({x}, ' '), "
+                       f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AND TRY_CAST(trim({x}, ' ') AS DOUBLE) "
+                       f"BETWEEN 0 AND 10, false)"),
+        "PLATFORM": (f"trim({x}, ' ') <> '' AND trim({x}, ' ') NOT IN "
+                     f"(SELECT platform_code FROM platform_lookup)"),
+    }.get(column)
+    if column in ("NA_SALES", "EU_SALES", "JP_SALES", "OTHER_SALES", "GLOBAL_SALES"):
+        invalid = f"isnan({x}) OR {x} < 0"
+    inv = f"count(*) FILTER (WHERE {x} IS NOT NULL AND ({invalid}))" if invalid else "0"
+    return (f"SELECT '{column}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {x} IS NULL) "
+            f"AS nulls, CAST({blank} AS BIGINT) AS blanks, CAST({inv} AS BIGINT) AS invalid FROM sales_rows")
+
+
+_TEXT = {"NAME", "PLATFORM", "GENRE", "PUBLISHER", "USER_SCORE", "DEVELOPER", "RATING"}
+COLUMN_VALUE_PROFILE_SQL = " UNION ALL ".join(
+    _profile_row(c, c in _TEXT) for c in [
+        "NAME", "PLATFORM", "YEAR_OF_RELEASE", "GENRE", "PUBLISHER", "NA_SALES", "EU_SALES",
+        "JP_SALES", "OTHER_SALES", "GLOBAL_SALES", "CRITIC_SCORE", "CRITIC_COUNT", "USER_SCORE",
+        "USER_COUNT", "DEVELOPER", "RATING"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ludoscope.plans import (catalog, catalog_sql, history, history_sql, matching, matching_sql,
+from ludoscope.plans import (catalog, catalog_jobs, catalog_sql, history, history_sql, matching, matching_sql,
                              reports, reports_sql, sales, sales_sql)
 from tests.conftest import data_dir, duckdb_rows, normalise, odd_dir
 
@@ -60,6 +60,9 @@ CASES = {
     "unmatched_sales_titles": (matching.unmatched_sales_titles, history_sql.UNMATCHED_SALES_TITLES_SQL),
     "release_year_conflicts": (matching.release_year_conflicts_query,
                                history_sql.RELEASE_YEAR_CONFLICTS_SQL),
+    "column_value_profile": (sales.column_value_profile, reports_sql.COLUMN_VALUE_PROFILE_SQL),
+    "catalog_fact_incremental": (catalog_jobs.catalog_fact_incremental,
+                                 history_sql.CATALOG_FACT_INCREMENTAL_SQL),
 }
 
 
