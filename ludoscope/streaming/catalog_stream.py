@@ -117,8 +117,12 @@ def updates_per_day_stream(stream: DataFrame, store: TableStore, checkpoint: str
     every (day, id) seen. Each micro-batch's updated counts replace their
     rows in the published table.
     """
-    dated = stream.select(F.to_date(parse_instant("updated")).alias("day"), "id") \
-        .where(F.col("day").isNotNull())
+    # The UTC calendar day, computed from epoch time so that the session's
+    # time zone plays no part.
+    micros_per_day = 86_400_000_000
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros(parse_instant("updated")) / micros_per_day).cast("int"))
+    dated = stream.select(day.alias("day"), "id").where(F.col("day").isNotNull())
     counts = dated.groupBy("day", "id").agg(F.count(F.lit(1)).alias("records"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
