@@ -118,6 +118,12 @@ class CatalogApiDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register ``catalog_api``; its code travels with the tasks, so Python
+    workers need not have this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(CatalogApiDataSource)
 
 
