@@ -2,8 +2,7 @@
 
 from ludoscope.plans.catalog_sql import GAMES_MERGE_SQL, STG_CATALOG_SQL
 from ludoscope.plans.matching_sql import FCT_ENRICHED_SQL
-from ludoscope.plans.sales_sql import (DIM_GENRE_SQL, DIM_PUBLISHER_SQL, FCT_SALES_SQL,
-                                       STG_SALES_SQL)
+from ludoscope.plans.sales_sql import DIM_GENRE_SQL, DIM_PUBLISHER_SQL, FCT_SALES_SQL
 
 
 def money(column: str) -> str:

@@ -31,12 +31,11 @@ class TableStore:
         # An empty append creates the manifest folder, so readers never miss it.
         spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
 
-    def write(self, name: str, df: DataFrame, mode_partitions: int | None = None) -> str:
+    def write(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new, unpublished version of ``name``; return its path."""
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={version}"
-        out = df if mode_partitions is None else df.coalesce(mode_partitions)
-        out.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def publish(self, name: str, path: str, meta: dict | None = None) -> None:

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import functions as F
-
 from ludoscope.functions import (is_blank, is_not_blank, parse_date, parse_instant,
                                  plain_decimal, round_to_int, surrogate_key, title_key,
                                  trim_spaces)
