@@ -188,3 +188,13 @@ def test_version_history_equals_brute_force(spark):
                 want.append((gid, i + 1, start, end, end is None, *sig))
         got = history.version_history(flat).collect()
         assert normalise(got) == normalise(want)
+
+
+def test_catalog_load_job_equals_runs_applied_one_by_one(spark, tmp_path):
+    from ludoscope.sources import pages
+    root = data_dir("sf0.01")
+    decoded = pages.decode_pages(tables.api_pages(spark, root))
+    flat = catalog_jobs.run_loads(decoded).cache()
+    want = normalise(sequential_fact(spark, flat).collect())
+    got = catalog_jobs.catalog_load_job(spark, root, f"file://{tmp_path}/job")
+    assert normalise(got.collect()) == want
