@@ -57,6 +57,22 @@ def version_history(flat: DataFrame) -> DataFrame:
                            F.col("valid_to").isNull().alias("is_current"), *VERSION_FIELDS)
 
 
+def rating_drift(flat: DataFrame) -> DataFrame:
+    """Change of each game's user rating between consecutive loads containing it.
+
+    One row per (game, load) after the game's first load: the rating its
+    winning record carries, the rating of the previous load, and the change.
+    Sudden drops or jumps point at review bombing or data errors.
+    """
+    winners = load_winners(flat).select("id", "load_id", "loaded_at", "rating")
+    w = Window.partitionBy("id").orderBy("loaded_at", "load_id")
+    with_prev = winners.select("*", F.lag("rating").over(w).alias("prev_rating"),
+                               F.row_number().over(w).alias("_n"))
+    return with_prev.where(F.col("_n") > 1).select(
+        "id", "load_id", "loaded_at", "rating", "prev_rating",
+        (F.col("rating") - F.col("prev_rating")).alias("change"))
+
+
 def late_updates(flat: DataFrame) -> DataFrame:
     """Records whose change time is not after one already loaded for the same id.
 
@@ -104,6 +120,10 @@ def catalog_version_history(spark: SparkSession, root: str) -> DataFrame:
     return version_history(catalog.flat_records(spark, root))
 
 
+def catalog_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    return rating_drift(catalog.flat_records(spark, root))
+
+
 def late_updates_query(spark: SparkSession, root: str) -> DataFrame:
     return late_updates(catalog.flat_records(spark, root))
 

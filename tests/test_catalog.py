@@ -198,3 +198,16 @@ def test_catalog_load_job_equals_runs_applied_one_by_one(spark, tmp_path):
     want = normalise(sequential_fact(spark, flat).collect())
     got = catalog_jobs.catalog_load_job(spark, root, f"file://{tmp_path}/job")
     assert normalise(got.collect()) == want
+
+
+def test_rating_drift_between_loads(spark):
+    recs = records(spark, [
+        (1, 1, 0, 1, 0, "2023-01-01T00:00:00Z", {"rating": 4.0}),
+        (1, 2, 1, 1, 0, "2023-01-02T00:00:00Z", {"rating": 1.5}),
+        (1, 2, 1, 2, 0, "2023-01-01T00:00:00Z", {"rating": 9.0}),   # older change, loses
+        (1, 3, 2, 1, 0, "2023-01-03T00:00:00Z", {"rating": None}),
+        (2, 2, 1, 1, 1, "2023-01-02T00:00:00Z", {"rating": 3.0}),
+    ])
+    got = [(r["id"], r["load_id"], r["prev_rating"], r["rating"], r["change"])
+           for r in history.rating_drift(catalog.flatten_game_records(recs)).orderBy("id", "load_id").collect()]
+    assert got == [(1, 2, 4.0, 1.5, -2.5), (1, 3, 1.5, None, None)]
