@@ -79,3 +79,32 @@ def test_page_stream_emits_each_record_once(spark):
     got = page_stream.page_stream_flatten(spark, root)
     want = pages.flatten_records_query(spark, root)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_page_stream_waits_for_late_retries(spark, tmp_path):
+    """Made-up responses landing in two files: a failed page, then its retry."""
+    import datetime as dt
+    import json
+
+    t0 = dt.datetime(2024, 1, 1)
+    schema = "fetch_id bigint, run_id bigint, page int, requested_at timestamp, status int, body string"
+
+    def body(ids, nxt):
+        return json.dumps({"next": nxt, "results": [{"id": i, "name": f"G{i}"} for i in ids]})
+    first = [(1, 1, 1, t0, 200, body([1, 2], "x")), (2, 1, 2, t0 + dt.timedelta(minutes=1), 502, None)]
+    second = [(3, 1, 2, t0 + dt.timedelta(minutes=2), 200, body([3], None)),
+              (4, 2, 1, t0 + dt.timedelta(hours=10), 200, body([9], None))]
+    landing = tmp_path / "landing"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / f"part{i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(str(landing))
+    decoded_schema = pages.decode_pages(spark.createDataFrame([], schema)).schema
+    flat_schema = pages.flatten_pages(pages.read_pages(pages.decode_pages(
+        spark.createDataFrame([], schema)))).select(*pages.FLAT_COLUMNS).schema
+    state = page_stream.PageStreamState(spark, f"file://{tmp_path}/state", decoded_schema, flat_schema)
+    page_stream.flatten_page_stream(stream, state, f"file://{tmp_path}/ckpt")
+    got = sorted((r["run_id"], r["page"], r["id"]) for r in state.get("records").collect())
+    assert got == [(1, 1, 1), (1, 1, 2), (1, 2, 3), (2, 1, 9)]
+    quarantined = [r["fetch_id"] for r in state.get("quarantine").collect()]
+    assert quarantined == [2]
