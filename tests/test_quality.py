@@ -60,3 +60,14 @@ def test_sales_job_raises_before_publishing_on_failure(spark, tmp_path, monkeypa
     with pytest.raises(quality.ContractError):
         jobs.sales_load_job(spark, data_dir("sf0.001"), store_root)
     assert TableStore(spark, store_root).read("fct_sales").count() == rows
+
+
+def test_sales_job_twice_gives_the_same_tables(spark, tmp_path):
+    from tests.conftest import normalise
+    store_root = f"file://{tmp_path}/twice"
+    first = normalise(jobs.sales_load_job(spark, data_dir("sf0.001"), store_root).collect())
+    second = normalise(jobs.sales_load_job(spark, data_dir("sf0.001"), store_root).collect())
+    assert first == second
+    store = TableStore(spark, store_root)
+    assert store.read("vgsales").count() == spark.read.parquet(
+        f"{data_dir('sf0.001')}/sales_rows.parquet").count()   # replaced, not appended
