@@ -211,3 +211,9 @@ def test_rating_drift_between_loads(spark):
     got = [(r["id"], r["load_id"], r["prev_rating"], r["rating"], r["change"])
            for r in history.rating_drift(catalog.flatten_game_records(recs)).orderBy("id", "load_id").collect()]
     assert got == [(1, 2, 4.0, 1.5, -2.5), (1, 3, 1.5, None, None)]
+
+
+def test_full_refresh_equals_full_build(spark):
+    root = data_dir("sf0.01")
+    refreshed = catalog_jobs.fact_incremental(tables.game_records(spark, root), full_refresh=True)
+    assert normalise(refreshed.collect()) == normalise(catalog.fct_catalog(spark, root).collect())
