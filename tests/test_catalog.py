@@ -217,3 +217,17 @@ def test_full_refresh_equals_full_build(spark):
     root = data_dir("sf0.01")
     refreshed = catalog_jobs.fact_incremental(tables.game_records(spark, root), full_refresh=True)
     assert normalise(refreshed.collect()) == normalise(catalog.fct_catalog(spark, root).collect())
+
+
+def test_merge_and_child_jobs_write_repeatable_tables(spark, tmp_path):
+    from ludoscope.sinks.store import TableStore
+    root = data_dir("sf0.001")
+    store_root = f"file://{tmp_path}/games"
+    first = normalise(catalog.games_merge_job(spark, root, store_root).collect())
+    again = normalise(catalog.games_merge_job(spark, root, store_root).collect())
+    assert first == again == normalise(catalog.games_merge(spark, root).collect())
+    kids_root = f"file://{tmp_path}/kids"
+    kids = catalog.child_tables_job(spark, root, kids_root)
+    store = TableStore(spark, kids_root)
+    assert {r[0] for r in store.read("games__genres").select("list_name").distinct().collect()} <= {"genres"}
+    assert kids.count() == catalog.child_tables(spark, root).count()
