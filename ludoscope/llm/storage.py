@@ -1,0 +1,19 @@
+"""Intermediate tables of the operators, in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ludoscope.session import fresh_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet and read back.
+
+    Later steps then start from files that every executor sees: a lost
+    executor costs its tasks, not the steps before, and the planner knows
+    the table's real size.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
