@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludoscope.llm.storage import stored
 from ludoscope.llm.word_tables import WordTable, slices
+from ludoscope.session import stored
 
 CAPACITY = 2048
 SEPARATOR = 0
