@@ -2,10 +2,10 @@
 
 Components are found by min-label propagation with pointer jumping: each
 round every node takes the smallest label among itself and its neighbours,
-then the label its new label had in the previous round. Each round is two joins and one aggregation
-(combined map-side). The label table is kept in memory between rounds and
-checkpointed every few rounds, which keeps the plan short and bounds what
-a lost executor makes Spark recompute.
+then the label that label had in the round before. A round is two joins and
+one aggregation (combined map-side) and ends as a table in the shared folder,
+so plans stay short and a lost executor costs part of one round at most.
+Nothing is cached.
 """
 
 from __future__ import annotations
@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludoscope.session import checkpoint_root
-
-CHECKPOINT_EVERY = 3
+from ludoscope.session import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,33 +22,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``
     (undirected). Rounds run until no label changes.
     """
-    checkpoint_root(edges.sparkSession)  # rounds are checkpointed below it
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    rounds = 0
+    both = stored(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where(F.col("src") != F.col("dst")).distinct(), "edges")
+    # The first round needs no join: the offers are the neighbours themselves.
+    offered = both.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("offer"))
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
     while True:
-        rounds += 1
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         spread = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
+            "node", F.least("label", "offer").alias("label"),
             F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"))
-        # Jump through the previous round's labels, which are materialised,
-        # so this round's propagation is computed once.
-        hop = labels.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
-        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
-            "node", F.least("label", F.coalesce("_next", "label")).alias("label"),
-            (F.col("changed") | F.coalesce(F.col("_next") < F.col("label"), F.lit(False)))
-            .alias("changed"))
-        if rounds % CHECKPOINT_EVERY == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.cache()
-        any_change = jumped.where("changed").limit(1).count() > 0
-        labels.unpersist()
-        labels = jumped.select("node", "label")
-        if not any_change:
-            result = labels.select("node", F.col("label").alias("component"))
-            return result
+        labels = stored(spread, "labels")
+        if labels.where("changed").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = labels.join(hop, "label", "left").select(
+            "node", F.least("label", "next").alias("label"))
+        labels = stored(jumped, "labels")
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
+            .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
