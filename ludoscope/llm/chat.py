@@ -19,6 +19,13 @@ from pyspark.sql.types import ArrayType, StructType
 START, STOP = "<|im_start|>", "<|im_end|>\n"
 TURNS = "array<struct<role:string,text:string>>"
 
+
+
+def _exchange(question: str, answer: str) -> str:
+    return (f"array(struct('user' AS role, {question} AS text), "
+            f"struct('assistant' AS role, {answer} AS text))")
+
+
 #: Per layout: paths that every row has, paths that may be missing or null, and the
 #: turns as SQL.
 LAYOUTS = [
@@ -27,11 +34,11 @@ LAYOUTS = [
     (["conversations.from"], ["conversations.value"],
      """transform(conversations, c -> struct(
           CASE c.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE c.from END, c.value))"""),
-    (["prompt", "response"], [], "array(struct('user', prompt), struct('assistant', response))"),
-    (["prompt", "completion"], [], "array(struct('user', prompt), struct('assistant', completion))"),
-    (["instruction", "output"], [], "array(struct('user', instruction), struct('assistant', output))"),
+    (["prompt", "response"], [], _exchange("prompt", "response")),
+    (["prompt", "completion"], [], _exchange("prompt", "completion")),
+    (["instruction", "output"], [], _exchange("instruction", "output")),
     (["instruction", "input", "output"], [],
-     "array(struct('user', concat_ws('\\n\\n', instruction, input)), struct('assistant', output))"),
+     _exchange("concat_ws('\\n\\n', instruction, input)", "output")),
 ]
 
 

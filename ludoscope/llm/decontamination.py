@@ -85,8 +85,8 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
         .select("id", F.expr("""explode(transform(stretches, s -> struct(
             s.start_word, s.n_words, slice(all, greatest(s.start_word, 0) + 1,
               s.n_words - 4 + least(s.start_word, 0)) AS shingles)))""").alias("s")) \
-        .select("id", "s.*").where("size(shingles) > 0").distinct() \
-        .withColumn("simhash", F.expr(SIMHASH))
+        .select("id", "s.*").where("size(shingles) > 0") \
+        .withColumn("simhash", F.expr(SIMHASH)).distinct()
     stretches = stored(stretches, "simhashes")
 
     near = stretches.withColumn("key", F.explode(_blocks())).join(

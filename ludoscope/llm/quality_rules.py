@@ -136,6 +136,8 @@ def learn_rules(labelled: DataFrame) -> list[str]:
         F.percentile_approx(n, [k / CUTS for k in range(1, CUTS)], 10_000).alias(n)
         for n in SHARES]).first()
     cuts = {n: sorted(set(quantiles[n] or [])) for n in SHARES}
+    if not any(cuts.values()):
+        return []
     rest = labelled.withColumn("pruning", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(3)) == 0)
     rules: list[str] = []
     while len(rules) < MAX_RULES:

@@ -34,7 +34,7 @@ from ludoscope.llm.word_tables import WordTable, slices
 
 SPACE = "▁"
 CHUNK_CHARS = 500_000
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_STATES = 250_000
 UNITS = re.compile(" *[^ ]+| +")
 
@@ -202,9 +202,9 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id",
     Texts over ``chunk_chars`` are counted in chunks, by several tasks.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    chunks = rows.select("id", F.monotonically_increasing_id().alias("row"),
-                         F.length("text").alias("chars"),
-                         F.posexplode(_chunks(F.col("text"), chunk_chars)).alias("chunk", "part")) \
+    chunks = rows.withColumn("row", F.monotonically_increasing_id()) \
+        .select("id", "row", F.length("text").alias("chars"),
+                F.posexplode(_chunks(F.col("text"), chunk_chars)).alias("chunk", "part")) \
         .select("id", "row", "chunk", (F.col("chunk") == 0).alias("first"),
                 ((F.col("chunk") + 1) * F.lit(chunk_chars) >= F.col("chars")).alias("last"),
                 "part")
