@@ -143,7 +143,7 @@ def dq_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def gate(report: DataFrame) -> None:
     """Raise ContractError when any contract in ``report`` failed."""
-    bad = report.where(~F.col("passed")).limit(20).collect()
+    bad = report.where(~F.col("passed")).collect()
     if bad:
         detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']} ({r['failures']})"
                            for r in bad)

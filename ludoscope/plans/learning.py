@@ -115,42 +115,57 @@ def catalog_clusters(fct_catalog: DataFrame, k: int = 5) -> DataFrame:
                                       F.col("cluster").cast("int"))
 
 
-MIN_SUPPORT = 5     # training rows a title/publisher/developer needs to vote
-MIN_SHARE = 0.5     # share its most common genre needs to override the mode
+VOTE_KEYS = ("game_name", "publisher", "developer")
+PRIOR_ROWS = 5.0    # rows of the overall genre mix added to every vote
+MIN_SHARE = 0.5     # smoothed share a genre needs to override the mode
 
 
-def _majority(train: DataFrame, key: str, label: str) -> DataFrame:
-    """For each value of ``key`` with enough support: its dominant label."""
+def _majority(train: DataFrame, key: str, mix: DataFrame) -> DataFrame:
+    """For each value of ``key``: its dominant genre, if its smoothed share is a majority."""
     counts = train.where(F.col(key).isNotNull() & (F.col(key) != "")) \
-        .groupBy(key, label).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(key, "genre").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy(key).agg(F.sum("_n").alias("_total"))
-    top = first_per_key(counts, {key: key}, [("_n", DESC), (label, ASC)], [label, "_n"])
-    return top.join(totals, key) \
-        .where((F.col("_total") >= MIN_SUPPORT) & (F.col("_n") >= MIN_SHARE * F.col("_total"))) \
-        .select(key, F.col(label).alias(f"_by_{key}"))
+    top = first_per_key(counts, {key: key}, [("_n", DESC), ("genre", ASC)], ["genre", "_n"])
+    share = (F.col("_n") + PRIOR_ROWS * F.col("_share")) / (F.col("_total") + PRIOR_ROWS)
+    return top.join(totals, key).join(mix, "genre").where(share >= MIN_SHARE) \
+        .select(key, F.col("genre").alias(f"_by_{key}"))
+
+
+def _voted(train: DataFrame, target: DataFrame) -> DataFrame:
+    """``target`` with the most common training genre (_mode) and the vote (_vote)."""
+    counts = train.groupBy("genre").agg(F.count(F.lit(1)).alias("_n"))
+    mix = counts.select("genre", (F.col("_n") / counts.agg(F.sum("_n")).scalar()).alias("_share"))
+    mode = counts.orderBy(F.col("_n").desc(), F.col("genre").asc()).limit(1).select("genre").scalar()
+    for key in VOTE_KEYS:
+        target = target.join(_majority(train, key, mix), key, "left")
+    return target.withColumn("_mode", mode) \
+        .withColumn("_vote", F.coalesce(*[f"_by_{k}" for k in VOTE_KEYS], "_mode"))
 
 
 def genre_imputation(stg: DataFrame) -> DataFrame:
     """Fill blank genres by majority vote of similar training rows.
 
     The model backs off from the title's dominant training genre to the
-    publisher's, then the developer's, each used only when it has enough
-    rows and a clear majority; otherwise it predicts the most common
-    training genre. Validation rows (key ending in '0') are held out of
-    training and predicted the same way.
+    publisher's, then the developer's, and last to the most common training
+    genre. A part of the training rows checks first whether such votes tell
+    more than the most common genre does; otherwise that is predicted
+    throughout. Validation rows (key ending in '0') are held out of training
+    and predicted the same way.
     """
     labelled = F.coalesce(F.col("genre") != "", F.lit(False))
     rows = stg.withColumn("_labelled", labelled) \
         .withColumn("is_validation", labelled & F.col("game_platform_id").endswith("0"))
     train = rows.where(F.col("_labelled") & ~F.col("is_validation"))
     target = rows.where(~F.col("_labelled") | F.col("is_validation"))
-    overall = train.groupBy("genre").agg(F.count(F.lit(1)).alias("_n")) \
-        .orderBy(F.col("_n").desc(), F.col("genre").asc()).limit(1).select("genre").scalar()
-    out = target
-    for key in ("game_name", "publisher", "developer"):
-        out = out.join(_majority(train, key, "genre"), key, "left")
-    pred = F.coalesce("_by_game_name", "_by_publisher", "_by_developer", overall)
-    return out.select("game_name", "platform", pred.alias("predicted_genre"), "is_validation")
+    held = F.col("game_platform_id").rlike("[1-4]$")
+    vote, mode = _voted(train.where(~held), train.where(held)).agg(
+        F.count_if(F.col("genre") == F.col("_vote")),
+        F.count_if(F.col("genre") == F.col("_mode"))).first()
+    # Better by more than two standard errors of the difference.
+    learned = vote - mode > 2 * (vote + mode) ** 0.5
+    return _voted(train, target).select(
+        "game_name", "platform", F.col("_vote" if learned else "_mode").alias("predicted_genre"),
+        "is_validation")
 
 
 # ---- query entry points over a folder of raw tables -------------------------

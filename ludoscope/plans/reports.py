@@ -167,20 +167,20 @@ def score_sales_corr(enriched: DataFrame) -> DataFrame:
                 F.when(F.col("n") >= 2, F.col("r")).alias("r"))
 
 
-SCORE_BAND_WIDTH = 10  # press-score points per band; scores below 50 share one band
+SCORE_BAND_WIDTH = 10  # press-score points per band
 
 
 def score_band_sales(enriched: DataFrame) -> DataFrame:
     """Sales by press-score band of the matched catalogue game.
 
-    Bands are 10 points wide from 50 (``50-59`` ... ``90-100``), with one
-    ``0-49`` band below and a null band for games without a press score.
+    Bands are 10 points wide (``0-9`` ... ``90-100``), with a null band for
+    games without a press score.
     Shows how sales rise with critical reception at game and platform grain.
     """
     score = F.col("metacritic_score")
-    low = F.when(score.isNull(), F.lit(None).cast("int")).when(score < 50, F.lit(0)).otherwise(
-        F.least(F.floor(score / SCORE_BAND_WIDTH) * SCORE_BAND_WIDTH, F.lit(90)).cast("int"))
-    high = F.when(low == 0, F.lit(49)).when(low == 90, F.lit(100)).otherwise(low + SCORE_BAND_WIDTH - 1)
+    low = F.when(score.isNotNull(), F.least(
+        F.floor(score / SCORE_BAND_WIDTH) * SCORE_BAND_WIDTH, F.lit(90)).cast("int"))
+    high = F.when(low == 90, F.lit(100)).otherwise(low + SCORE_BAND_WIDTH - 1)
     band = F.when(score.isNotNull(), F.concat_ws("-", low.cast("string"), high.cast("string")))
     per = enriched.groupBy(band.alias("score_band"), low.alias("band_start")).agg(
         F.count(F.lit(1)).alias("rows"),

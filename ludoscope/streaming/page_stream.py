@@ -1,20 +1,18 @@
 """Flatten landed API responses continuously, one paging run at a time.
 
-Responses land in fetch order, which is not request order: a retry can
-land before the failure it replaces. A run's records are emitted once its
-walk is settled: the walk has ended on the responses landed so far, and
-the stream's event time (newest ``requested_at`` seen) has passed the
-run's newest request by ``lateness``, so no response of it can still be in
-flight. When the input is drained, the remaining runs are settled.
-
-Every micro-batch writes into folders named by its batch id, replacing
-them on a replay, so a restarted stream neither loses nor repeats output.
+Responses land in fetch order, which is not request order: a retry can land
+before the failure it replaces, and runs land interleaved. After every
+micro-batch the runs that it touched are walked again over all their landed
+responses. A run whose walk ends without an error has all its pages, and its
+records are emitted; an error may only mean that a page hasn't landed yet. If a
+later response changes a run, its new records replace the earlier ones.
+
+Every micro-batch writes into folders named by its batch id, replacing them on a
+replay, so a restarted stream neither loses nor repeats output.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,9 @@ from ludoscope.session import fresh_dir
 from ludoscope.sources import pages
 from ludoscope.streaming.sources import read_table_stream
 
-DEFAULT_LATENESS = dt.timedelta(hours=6)
-
 
 class PageStreamState:
-    """Folders of landed, quarantined, emitted-run and record rows per batch."""
+    """Folders of landed, quarantined, walked-run and record rows per batch."""
 
     def __init__(self, spark: SparkSession, root: str, decoded_schema, flat_schema):
         self.spark = spark
@@ -34,7 +30,7 @@ class PageStreamState:
         self.schemas = {
             "landed": decoded_schema,
             "quarantine": "fetch_id bigint, run_id bigint, page int, status int, reason string",
-            "settled": "run_id bigint",
+            "walked": "run_id bigint",
             "records": flat_schema,
         }
         for name, schema in self.schemas.items():
@@ -47,38 +43,33 @@ class PageStreamState:
     def get(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}").drop("batch")
 
+    def current_records(self) -> DataFrame:
+        """Records of every run as of the last micro-batch that touched it."""
+        latest = self.spark.read.parquet(f"{self.root}/walked").groupBy("run_id") \
+            .agg(F.max("batch").alias("batch"))
+        return self.spark.read.parquet(f"{self.root}/records") \
+            .join(latest, ["run_id", "batch"]).select(*pages.FLAT_COLUMNS)
 
-def settle_runs(state: PageStreamState, batch_id: int, lateness: dt.timedelta | None) -> None:
-    """Emit the records of runs whose walk is settled and not yet emitted."""
-    landed = state.get("landed")
-    done = state.get("settled")
-    open_runs = landed.join(done, "run_id", "left_anti")
-    if lateness is not None:
-        horizon = landed.agg(F.max("requested_at")).scalar()
-        newest = open_runs.groupBy("run_id").agg(F.max("requested_at").alias("_newest"))
-        ready = newest.where(F.col("_newest") + F.lit(lateness) <= horizon).select("run_id")
-        open_runs = open_runs.join(ready, "run_id", "left_semi")
-    walks = pages.walk_runs(open_runs)
-    records = pages.flatten_pages(pages.read_pages(open_runs, walks)).select(*pages.FLAT_COLUMNS)
-    state.put("records", records, batch_id)
-    state.put("settled", walks.select("run_id"), batch_id)
 
+def flatten_page_stream(stream: DataFrame, state: PageStreamState, checkpoint: str) -> None:
+    """Land, quarantine and flatten the responses that have arrived, then stop.
 
-def flatten_page_stream(stream: DataFrame, state: PageStreamState, checkpoint: str,
-                        lateness: dt.timedelta = DEFAULT_LATENESS) -> None:
-    """Land, quarantine and flatten each micro-batch of responses."""
+    Call it again with the same state and checkpoint to take up later arrivals.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = pages.decode_pages(batch)
         state.put("landed", decoded, batch_id)
         state.put("quarantine", pages.quarantine(decoded), batch_id)
-        settle_runs(state, batch_id, lateness)
+        state.put("walked", batch.select("run_id").distinct(), batch_id)
+        touched = state.spark.read.parquet(f"{state.root}/walked/batch={batch_id}")
+        runs = state.get("landed").join(touched, "run_id", "left_semi")
+        records = pages.flatten_pages(pages.read_pages(runs)).select(*pages.FLAT_COLUMNS)
+        state.put("records", records, batch_id)
 
     q = stream.writeStream.foreachBatch(handle).trigger(availableNow=True) \
         .option("checkpointLocation", checkpoint).start()
     q.awaitTermination()
-    # The input is drained: every remaining run is settled.
-    settle_runs(state, 1 << 40, None)
 
 
 def page_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -91,4 +82,4 @@ def page_stream_flatten(spark: SparkSession, root: str) -> DataFrame:
         spark.createDataFrame([], stream.schema)))).select(*pages.FLAT_COLUMNS).schema
     state = PageStreamState(spark, f"{base}/tables", decoded_schema, flat_schema)
     flatten_page_stream(stream, state, f"{base}/checkpoint")
-    return state.get("records")
+    return state.current_records()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ludoscope.plans import learning, sales
@@ -48,3 +49,14 @@ def test_genre_imputation_predicts_seen_genres(spark):
     expected = stg.where(~F.coalesce(F.col("genre") != "", F.lit(False))
                          | F.col("game_platform_id").endswith("0")).count()
     assert len(rows) == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_genre_imputation_is_no_worse_than_the_most_common_genre(spark, scale):
+    stg = sales.stg_sales(spark, data_dir(scale))
+    truth = stg.where(F.col("genre") != "").select("game_name", "platform", "genre", "game_platform_id").toPandas()
+    held = truth.game_platform_id.str.endswith("0")
+    mode = truth[~held].genre.value_counts().idxmax()
+    got = learning.genre_imputation(stg).where("is_validation").toPandas() \
+        .merge(truth[held], on=["game_name", "platform"])
+    assert (got.predicted_genre == got.genre).mean() >= (got.genre == mode).mean()

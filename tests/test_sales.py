@@ -124,5 +124,5 @@ def test_score_bands(spark):
     enriched = spark.createDataFrame(rows, "metacritic_score bigint, global_sales double")
     got = {r["score_band"]: (r["band_start"], r["rows"], r["sales"])
            for r in reports.score_band_sales(enriched).collect()}
-    assert got == {None: (None, 1, 1.0), "0-49": (0, 2, 5.0), "50-59": (50, 2, 9.0),
+    assert got == {None: (None, 1, 1.0), "10-19": (10, 1, 2.0), "40-49": (40, 1, 3.0), "50-59": (50, 2, 9.0),
                    "90-100": (90, 2, 6.0)}

@@ -29,12 +29,14 @@ def test_csv_binds_by_header_and_keeps_text(spark, tmp_path):
         {"NAME": ' Game, "The" Sequel\t', "PLATFORM": "SX2", "YEAR_OF_RELEASE": 2006.0,
          "GLOBAL_SALES": 1.25, "USER_SCORE": "tbd", "PUBLISHER": "Ñodra Soft"},
         {"NAME": "", "PLATFORM": None, "USER_SCORE": "7,5"},
+        {"NAME": "N/A", "PLATFORM": None},  # a title that reads like the null token
     ]
     path = tmp_path / "snapshot.csv"
     path.write_text("\n".join([",".join(HEADER)] + [_line(r) for r in rows]) + "\n", encoding="utf-8")
     got = read_sales_csv(spark, str(path)).collect()
     assert [tuple(r.asDict()) for r in got][0] == tuple(SALES_COLUMNS)
-    first, second = got
+    first, second, third = got
+    assert third["NAME"] == "N/A" and third["PLATFORM"] is None
     assert first["NAME"] == ' Game, "The" Sequel\t'
     assert first["YEAR_OF_RELEASE"] == 2006.0 and first["GLOBAL_SALES"] == 1.25
     assert first["PUBLISHER"] == "Ñodra Soft" and first["USER_SCORE"] == "tbd"

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ludoscope.plans import catalog, catalog_jobs
 from ludoscope.sinks.store import TableStore
@@ -104,7 +105,25 @@ def test_page_stream_waits_for_late_retries(spark, tmp_path):
         spark.createDataFrame([], schema)))).select(*pages.FLAT_COLUMNS).schema
     state = page_stream.PageStreamState(spark, f"file://{tmp_path}/state", decoded_schema, flat_schema)
     page_stream.flatten_page_stream(stream, state, f"file://{tmp_path}/ckpt")
-    got = sorted((r["run_id"], r["page"], r["id"]) for r in state.get("records").collect())
+    got = sorted((r["run_id"], r["page"], r["id"]) for r in state.current_records().collect())
     assert got == [(1, 1, 1), (1, 1, 2), (1, 2, 3), (2, 1, 9)]
     quarantined = [r["fetch_id"] for r in state.get("quarantine").collect()]
     assert quarantined == [2]
+
+
+def test_page_stream_keeps_interleaved_runs_and_earlier_drains(spark, tmp_path):
+    root = data_dir("sf0.01")
+    rows = spark.read.parquet(f"{root}/api_pages.parquet")
+    bounds = rows.approxQuantile("fetch_id", [0.25, 0.5, 0.75], 0.0)
+    landing, schema = tmp_path / "landing", rows.schema
+    decoded = pages.decode_pages(spark.createDataFrame([], schema))
+    flat = pages.flatten_pages(pages.read_pages(decoded)).select(*pages.FLAT_COLUMNS).schema
+    state = page_stream.PageStreamState(spark, f"file://{tmp_path}/state", decoded.schema, flat)
+    edges = [float("-inf"), *bounds, float("inf")]
+    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+        rows.where((F.col("fetch_id") > low) & (F.col("fetch_id") <= high)).coalesce(1) \
+            .write.parquet(str(landing / f"part{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(landing))
+        page_stream.flatten_page_stream(stream, state, f"file://{tmp_path}/ckpt")
+    want = pages.flatten_records_query(spark, root)
+    assert normalise(state.current_records().collect()) == normalise(want.collect())
