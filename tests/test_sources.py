@@ -68,3 +68,29 @@ def test_api_source_replays_landed_pages_in_ranges(spark, tmp_path):
     walk = pages.page_walk_runs(pages.decode_pages(
         fetched.withColumn("fetch_id", fetched["page"].cast("bigint")))).collect()[0]
     assert (walk["pages_read"], walk["records"], walk["end_reason"]) == (3, 3, "no_next")
+
+
+def test_api_fetch_sends_the_page_request_and_keeps_errors(monkeypatch):
+    import io
+    import urllib.error
+    from urllib.parse import parse_qs, urlsplit
+    from ludoscope.sources import api
+    asked = []
+
+    class Response(io.BytesIO):
+        status = 200
+
+    def open_url(url, timeout):
+        asked.append((url, timeout))
+        if "page=2" in url:
+            raise urllib.error.HTTPError(url, 403, "Forbidden", {}, io.BytesIO(b"no"))
+        return Response(b'{"results": []}')
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", open_url)
+    options = {"url": "https://catalog.example.test/games", "key": "made-up"}
+    good, bad = api._fetch(options, 7, 1), api._fetch(options, 7, 2)
+    assert (good[0], good[1], good[3], good[4]) == (7, 1, 200, '{"results": []}')
+    assert (bad[1], bad[3], bad[4]) == (2, 403, "no")
+    assert parse_qs(urlsplit(asked[0][0]).query) == {
+        "page": ["1"], "page_size": ["40"], "ordering": ["-rating"], "key": ["made-up"]}
+    assert asked[0][1] == float(api.TIMEOUT_SECONDS)
