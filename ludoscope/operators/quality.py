@@ -86,8 +86,11 @@ def _all_orphans(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("value").isNotNull()).distinct()
         child = ch if child is None else child.unionByName(ch)
         parent = pa if parent is None else parent.unionByName(pa)
-    return child.join(parent.distinct(), ["link", "value"], "left_anti") \
-        .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted before the join, so that a frequent key is one row in it.
+    counted = child.groupBy("table_name", "column_name", "link", "value") \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    return counted.join(parent, ["link", "value"], "left_anti") \
+        .select("table_name", "column_name", "value", "rows")
 
 
 def evaluate(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:

@@ -255,6 +255,41 @@ def manufacturer_region_share(fct: DataFrame) -> DataFrame:
     return _share_of_whole(long, over=["region"]).select("region", "manufacturer", "sales", "pct")
 
 
+def publisher_platform_affinity(fct: DataFrame) -> DataFrame:
+    """Each publisher's sales per console maker, and their share of all its sales."""
+    per = fct.where(F.col("publisher_id").isNotNull()).groupBy("publisher_name", "manufacturer") \
+        .agg(money_sum("global_sales").alias("sales"))
+    return _share_of_whole(per, over=["publisher_name"]) \
+        .select("publisher_name", "manufacturer", "sales", "pct")
+
+
+CUBE = ["release_year", "genre_name", "manufacturer"]
+
+
+def sales_cube(fct: DataFrame) -> DataFrame:
+    """Sales by year, genre, maker and region with all subtotals.
+
+    ``dims`` names the dimensions of a row, so a null value is told from a
+    dimension summed over. Regions are columns of the fact: the cube covers the
+    other dimensions, on pre-aggregated rows, and each of its cells then gives
+    one row per region and one for all regions, in which a fact row counts once.
+    """
+    regions = list(REGION_COLUMNS.values())
+    cells = fct.groupBy(*CUBE).agg(F.count(F.lit(1)).alias("rows"), *[money_sum(c).alias(c) for c in regions])
+    cube = cells.cube(*CUBE).agg(
+        F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE]).alias("dims"),
+        F.sum("rows").alias("rows"), *[money_sum(c).alias(c) for c in regions])
+    by_region = _unpivot_regions(cube, ["dims", *CUBE, "rows"]) \
+        .withColumn("dims", F.when(F.col("dims") == "", "region").otherwise(
+            F.concat("dims", F.lit(",region"))))
+    some = F.coalesce(*regions).isNotNull()
+    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in regions), F.lit(0.0))
+    overall = cube.select("dims", *CUBE, "rows", F.when(some, F.round(total, 2)).alias("sales"),
+                          F.lit(None).cast("string").alias("region"))
+    return by_region.unionByName(overall) \
+        .select("dims", *CUBE, "region", "rows", F.col("sales").cast("double").alias("sales"))
+
+
 def publisher_genre_concentration(fct: DataFrame, dim_genre: DataFrame | None = None,
                                   dim_publisher: DataFrame | None = None) -> DataFrame:
     """Herfindahl index of publishers' sales within each genre, and the leader."""
@@ -398,6 +433,14 @@ def manufacturer_region_share_query(spark: SparkSession, root: str) -> DataFrame
     return manufacturer_region_share(sales.fct_sales(spark, root))
 
 
+def publisher_platform_affinity_query(spark: SparkSession, root: str) -> DataFrame:
+    return publisher_platform_affinity(SalesMarts(spark, root).fct)
+
+
+def sales_cube_query(spark: SparkSession, root: str) -> DataFrame:
+    return sales_cube(SalesMarts(spark, root).fct)
+
+
 def publisher_genre_concentration_query(spark: SparkSession, root: str) -> DataFrame:
     m = SalesMarts(spark, root)
     return publisher_genre_concentration(m.fct)
