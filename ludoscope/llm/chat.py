@@ -20,7 +20,6 @@ START, STOP = "<|im_start|>", "<|im_end|>\n"
 TURNS = "array<struct<role:string,text:string>>"
 
 
-
 def _exchange(question: str, answer: str) -> str:
     return (f"array(struct('user' AS role, {question} AS text), "
             f"struct('assistant' AS role, {answer} AS text))")
