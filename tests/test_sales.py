@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from ludoscope.plans import reports, sales
 from ludoscope.sources.tables import SALES_COLUMNS
