@@ -26,13 +26,6 @@ class Check:
     parent_column: str | None = None
 
 
-def duplicate_values(df: DataFrame, column: str) -> DataFrame:
-    """(value, occurrences) for non-null values found more than once."""
-    return df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")) \
-        .agg(F.count(F.lit(1)).alias("occurrences")) \
-        .where(F.col("occurrences") > 1)
-
-
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, null_rows) for each column, in one pass over ``df``."""
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
@@ -40,15 +33,6 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return row.select(stacked.alias("column_name", "null_rows"))
 
 
-def orphan_values(child: DataFrame, column: str, parent: DataFrame,
-                  parent_column: str) -> DataFrame:
-    """(value, rows) for non-null foreign keys with no equal parent key."""
-    keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull())
-    fk = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_k"))
-    return fk.join(keys, "_k", "left_anti").groupBy(F.col("_k").alias("value")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
-
-
 def _key_values(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
     """Long form (table_name, column_name, value) of every checked column's
     non-null values, as text, for the unique checks."""
@@ -155,5 +139,20 @@ def orphan_report(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame
     return _all_orphans(checks, built)
 
 
+def breaking_values(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, rule, value, rows): what breaks each failed check.
+
+    ``value`` is null for not-null checks; ``rows`` counts the rows holding it.
+    """
+    cols = ["table_name", "column_name", "rule", "value", "rows"]
+    twice = _all_duplicates(checks, built).withColumnRenamed("occurrences", "rows") \
+        .withColumn("rule", F.lit(UNIQUE))
+    orphans = _all_orphans(checks, built).withColumn("rule", F.lit(RELATIONSHIPS))
+    nulls = not_null_report(checks, built).where(F.col("null_rows") > 0) \
+        .select("table_name", "column_name", F.lit(NOT_NULL).alias("rule"),
+                F.lit(None).cast("string").alias("value"), F.col("null_rows").alias("rows"))
+    return twice.select(*cols).unionByName(orphans.select(*cols)).unionByName(nulls)
+
+
 class ContractError(RuntimeError):
     """Raised when a declared contract fails before publishing."""

@@ -13,7 +13,7 @@ combined map-side before the shuffle, so hot ids stay cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoscope.functions import (esrb_name, genre_names, parse_date,
@@ -70,6 +70,11 @@ def merge_loads(flat: DataFrame) -> DataFrame:
     return last_per_key(flat, {"id": F.col("id")}, order, GAMES_COLUMNS[1:])
 
 
+def game_key(column: str) -> Column:
+    """Surrogate key of a catalogue game from its id column."""
+    return surrogate_key(F.col(column).cast("string"))
+
+
 def stage_catalog(games: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Filter, clean, type and key merged games.
 
@@ -82,7 +87,7 @@ def stage_catalog(games: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     metacritic = F.col("metacritic")
     playtime = F.col("playtime")
     return kept.select(
-        surrogate_key(F.col("id").cast("string")).alias("game_id"),
+        game_key("id").alias("game_id"),
         name.alias("game_name"),
         F.col("slug").alias("game_slug"),
         trim_spaces("esrb_rating").alias("esrb_rating"),
@@ -153,7 +158,7 @@ def games_merge_job(spark: SparkSession, root: str, store_root: str | None = Non
     from ludoscope.session import fresh_dir
     from ludoscope.sinks.store import TableStore
     store = TableStore(spark, store_root or fresh_dir(spark, "games"))
-    store.publish("games", store.write("games", games_merge(spark, root).repartition("id")))
+    store.publish("games", store.write("games", games_merge(spark, root)))
     return store.read("games")
 
 

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 from ludoscope.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Check
-from ludoscope.plans import catalog, matching, sales
-from ludoscope.sources import tables
 
 
 def _u(t, c): return Check(t, c, UNIQUE)
@@ -57,6 +53,7 @@ BUILD_ORDER = list(BUILT_FROM)
 SALES_TABLES = ["platform_seed", "stg_sales", "dim_genre", "dim_publisher",
                 "dim_platform", "fct_sales"]
 CATALOG_TABLES = ["stg_catalog", "fct_catalog"]
+MARTS = ["dim_genre", "dim_publisher", "dim_platform", "fct_catalog", "fct_sales", "fct_enriched"]
 
 
 def ancestors(table: str) -> set[str]:
@@ -73,23 +70,3 @@ def ancestors(table: str) -> set[str]:
 
 def checks_for(table_names: list[str]) -> list[Check]:
     return [c for c in CHECKS if c.table in table_names]
-
-
-def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Lazy plans of the nine built tables from the raw tables below ``root``."""
-    seed = tables.platform_lookup(spark, root)
-    stg_s = sales.stg_sales(spark, root)
-    stg_c = catalog.stg_catalog(spark, root)
-    fct_s = sales.fact_sales(stg_s, seed)
-    fct_c = catalog.fact_catalog(stg_c)
-    return {
-        "platform_seed": seed,
-        "stg_catalog": stg_c,
-        "stg_sales": stg_s,
-        "dim_genre": sales.dim_genre(stg_s),
-        "dim_publisher": sales.dim_publisher(stg_s),
-        "dim_platform": sales.dim_platform(stg_s, seed),
-        "fct_catalog": fct_c,
-        "fct_sales": fct_s,
-        "fct_enriched": matching.enrich(fct_s, fct_c),
-    }

@@ -89,11 +89,35 @@ def _store(spark: SparkSession, store_root: str | None, label: str) -> TableStor
 
 
 def built_tables(spark: SparkSession, root: str, store_root: str | None = None) -> dict[str, DataFrame]:
-    """All nine models, written once and read back, for contract evaluation."""
-    built, _ = write_models(spark, root, _store(spark, store_root, "models"))
+    """All nine models for contract evaluation: the stored ones, else built and stored.
+
+    Stored tables are taken as they are, whatever their contracts say.
+    """
+    store = _store(spark, store_root, "models")
+    stored = {n: store.read(n) for n in contracts.BUILD_ORDER} if store_root else {}
+    if stored and all(t is not None for t in stored.values()):
+        return stored
+    built, paths = write_models(spark, root, store)
+    store.publish_many([(n, p, None) for n, p in paths.items()])
     return built
 
 
+def check_stored_marts(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Evaluate the declared contracts on the stored marts, as they are.
+
+    Nothing is rebuilt or changed. The breaking values of every failed
+    declaration go to the store's ``contract_violations`` table.
+    """
+    marts = {n: store.read(n) for n in contracts.MARTS}
+    absent = [n for n, t in marts.items() if t is None]
+    if absent:
+        raise LookupError(f"tables not stored: {', '.join(absent)}")
+    checks = contracts.checks_for(contracts.MARTS)
+    store.publish("contract_violations",
+                  store.write("contract_violations", quality.breaking_values(checks, marts)))
+    return quality.evaluate(checks, marts)
+
+
 def full_build(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Build and check every model; publish a table only when it and all its
     ancestors pass their own contracts. Returns one summary row per table.
@@ -124,21 +148,21 @@ def full_build(spark: SparkSession, root: str, store_root: str | None = None) ->
         summary, "table_name string, rows bigint, failed_checks int, published boolean")
 
 
-def dq_report(spark: SparkSession, root: str) -> DataFrame:
+def dq_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The 38 contracts evaluated over freshly built tables."""
-    return quality.evaluate(contracts.CHECKS, built_tables(spark, root))
+    return quality.evaluate(contracts.CHECKS, built_tables(spark, root, store_root))
 
 
-def dq_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.unique_violations(contracts.CHECKS, built_tables(spark, root))
+def dq_unique(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return quality.unique_violations(contracts.CHECKS, built_tables(spark, root, store_root))
 
 
-def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.not_null_report(contracts.CHECKS, built_tables(spark, root))
+def dq_not_null(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return quality.not_null_report(contracts.CHECKS, built_tables(spark, root, store_root))
 
 
-def dq_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_report(contracts.CHECKS, built_tables(spark, root))
+def dq_relationships(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return quality.orphan_report(contracts.CHECKS, built_tables(spark, root, store_root))
 
 
 def gate(report: DataFrame) -> None:
@@ -150,14 +174,12 @@ def gate(report: DataFrame) -> None:
         raise quality.ContractError(f"contracts failed: {detail}")
 
 
-def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Load the sales snapshot and seed, rebuild the sales marts, check, publish.
+def write_sales(spark: SparkSession, root: str, store: TableStore) \
+        -> tuple[dict[str, DataFrame], list[tuple[str, str, dict | None]]]:
+    """Write, without publishing, the sales snapshot, the seed and the sales marts.
 
-    The raw sales table is replaced, never appended. If any sales contract
-    fails the job raises before publishing, and the previously published
-    tables stay current. Returns the published sales fact.
+    Returns the written tables and the entries that publish them.
     """
-    store = _store(spark, store_root, "sales-job")
     snapshot = tables.sales_rows(spark, root)
     steps: dict[str, Builder] = {
         "vgsales": lambda t: snapshot,
@@ -171,8 +193,20 @@ def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None
     depends = dict(WRITE_DEPENDS, vgsales=[], stg_sales=["vgsales"])
     built, paths = write_in_levels(spark, store, steps, depends)
     raw = built["vgsales"]
-    gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built))
     # Row count of the written snapshot comes from Parquet footers, not a scan.
     meta = {"rows": raw.count(), "columns": len(raw.columns)}
-    store.publish_many([(n, p, meta if n == "vgsales" else None) for n, p in paths.items()])
+    return built, [(n, p, meta if n == "vgsales" else None) for n, p in paths.items()]
+
+
+def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load the sales snapshot and seed, rebuild the sales marts, check, publish.
+
+    The raw sales table is replaced, never appended. If any sales contract
+    fails the job raises before publishing, and the previously published
+    tables stay current. Returns the published sales fact.
+    """
+    store = _store(spark, store_root, "sales-job")
+    built, entries = write_sales(spark, root, store)
+    gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built))
+    store.publish_many(entries)
     return store.read("fct_sales")

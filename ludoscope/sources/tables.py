@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SALES_ROWS = "sales_rows"
+SERIES_ROWS = "series_rows"
 GAME_RECORDS = "game_records"
 API_PAGES = "api_pages"
 PLATFORM_LOOKUP = "platform_lookup"
@@ -38,6 +39,11 @@ def sales_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SALES_ROWS)
 
 
+def series_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The second sales delivery, same columns as ``sales_rows``."""
+    return read_table(spark, root, SERIES_ROWS)
+
+
 def game_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, GAME_RECORDS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludoscope.operators.incremental import incremental_upsert
 from ludoscope.operators.upsert import upsert
-from ludoscope.plans import catalog, catalog_jobs, history
+from ludoscope.plans import catalog, catalog_jobs, catalog_update, history
 from ludoscope.sources import tables
 from tests.conftest import data_dir, normalise, odd_dir
 
@@ -196,7 +196,7 @@ def test_catalog_load_job_equals_runs_applied_one_by_one(spark, tmp_path):
     decoded = pages.decode_pages(tables.api_pages(spark, root))
     flat = catalog_jobs.run_loads(decoded).cache()
     want = normalise(sequential_fact(spark, flat).collect())
-    got = catalog_jobs.catalog_load_job(spark, root, f"file://{tmp_path}/job")
+    got = catalog_update.catalog_load_job(spark, root, f"file://{tmp_path}/job")
     assert normalise(got.collect()) == want
 
 
