@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ludoscope.operators.pick import ASC, DESC, first_per_key
 from ludoscope.plans import catalog, sales
+from ludoscope.plans.titles import title_family
 
 NUMERIC = ["critic_score", "critic_count", "user_score", "user_count", "release_year"]
 # Publisher ids are many and mostly rare; one-hot encoded they overfit the
@@ -115,45 +116,45 @@ def catalog_clusters(fct_catalog: DataFrame, k: int = 5) -> DataFrame:
                                       F.col("cluster").cast("int"))
 
 
-VOTE_KEYS = ("game_name", "publisher", "developer")
+VOTE_KEYS = ("game_name", "family", "publisher", "developer")
 PRIOR_ROWS = 5.0    # rows of the overall genre mix added to every vote
-MIN_SHARE = 0.5     # smoothed share a genre needs to override the mode
 
 
 def _majority(train: DataFrame, key: str, mix: DataFrame) -> DataFrame:
-    """For each value of ``key``: its dominant genre, if its smoothed share is a majority."""
+    """For each value of ``key``: its dominant genre with its smoothed share."""
     counts = train.where(F.col(key).isNotNull() & (F.col(key) != "")) \
         .groupBy(key, "genre").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy(key).agg(F.sum("_n").alias("_total"))
     top = first_per_key(counts, {key: key}, [("_n", DESC), ("genre", ASC)], ["genre", "_n"])
     share = (F.col("_n") + PRIOR_ROWS * F.col("_share")) / (F.col("_total") + PRIOR_ROWS)
-    return top.join(totals, key).join(mix, "genre").where(share >= MIN_SHARE) \
-        .select(key, F.col("genre").alias(f"_by_{key}"))
+    return top.join(totals, key).join(mix, "genre") \
+        .select(key, F.struct(share.alias("share"), "genre").alias(f"_by_{key}"))
 
 
 def _voted(train: DataFrame, target: DataFrame) -> DataFrame:
     """``target`` with the most common training genre (_mode) and the vote (_vote)."""
     counts = train.groupBy("genre").agg(F.count(F.lit(1)).alias("_n"))
     mix = counts.select("genre", (F.col("_n") / counts.agg(F.sum("_n")).scalar()).alias("_share"))
-    mode = counts.orderBy(F.col("_n").desc(), F.col("genre").asc()).limit(1).select("genre").scalar()
+    mode = mix.orderBy(F.col("_share").desc(), F.col("genre").asc()).limit(1) \
+        .select(F.struct(F.col("_share").alias("share"), "genre")).scalar()
     for key in VOTE_KEYS:
         target = target.join(_majority(train, key, mix), key, "left")
-    return target.withColumn("_mode", mode) \
-        .withColumn("_vote", F.coalesce(*[f"_by_{k}" for k in VOTE_KEYS], "_mode"))
+    return target.withColumn("_top", mode).withColumn("_mode", F.col("_top.genre")) \
+        .withColumn("_vote", F.greatest(*[f"_by_{k}" for k in VOTE_KEYS], "_top")["genre"])
 
 
 def genre_imputation(stg: DataFrame) -> DataFrame:
     """Fill blank genres by majority vote of similar training rows.
 
-    The model backs off from the title's dominant training genre to the
-    publisher's, then the developer's, and last to the most common training
-    genre. A part of the training rows checks first whether such votes tell
+    The title, its family (sequels and editions), the publisher and the developer
+    each propose their dominant training genre; the one with the greatest share
+    of its rows, smoothed towards the overall mix, is taken. A part of the training rows checks first whether such votes tell
     more than the most common genre does; otherwise that is predicted
     throughout. Validation rows (key ending in '0') are held out of training
     and predicted the same way.
     """
     labelled = F.coalesce(F.col("genre") != "", F.lit(False))
-    rows = stg.withColumn("_labelled", labelled) \
+    rows = stg.withColumn("_labelled", labelled).withColumn("family", title_family("game_name")) \
         .withColumn("is_validation", labelled & F.col("game_platform_id").endswith("0"))
     train = rows.where(F.col("_labelled") & ~F.col("is_validation"))
     target = rows.where(~F.col("_labelled") | F.col("is_validation"))
@@ -183,4 +184,4 @@ def catalog_kmeans(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def genre_imputation_query(spark: SparkSession, root: str) -> DataFrame:
-    return genre_imputation(sales.stg_sales(spark, root))
+    return genre_imputation(sales.stg_all_sales(spark, root))

@@ -157,6 +157,11 @@ def stg_sales(spark: SparkSession, root: str) -> DataFrame:
     return stage_sales(tables.sales_rows(spark, root))
 
 
+def stg_all_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Both sales deliveries, staged together."""
+    return stage_sales(tables.sales_rows(spark, root).unionByName(tables.series_rows(spark, root)))
+
+
 def dim_genre_table(spark: SparkSession, root: str) -> DataFrame:
     return dim_genre(stg_sales(spark, root))
 

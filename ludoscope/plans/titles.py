@@ -17,7 +17,6 @@ from ludoscope.operators.shares import money_sum, pct
 from ludoscope.plans import catalog, sales
 from ludoscope.plans.fuzzy import MAX_DISTANCE, MIN_LENGTH, near_matches
 from ludoscope.session import stored
-from ludoscope.sources import tables
 
 # A subtitle starts at the first of these marks that follows a letter or digit.
 SUBTITLE = r'(?s)^([^\p{L}\p{Nd}]*[\p{L}\p{Nd}].*?)(?:[:,("]| - ).*$'
@@ -91,8 +90,7 @@ def title_crosswalk(stg_sales: DataFrame, fct_catalog: DataFrame) -> DataFrame:
 
 def sales_title_cluster_share(spark: SparkSession, root: str) -> DataFrame:
     """Family shares over both sales deliveries, staged together."""
-    raw = tables.sales_rows(spark, root).unionByName(tables.series_rows(spark, root))
-    return family_sales(sales.stage_sales(raw))
+    return family_sales(sales.stg_all_sales(spark, root))
 
 
 def title_crosswalk_query(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_models_beat_their_baselines(spark):
 
 
 def test_genre_imputation_predicts_seen_genres(spark):
-    stg = sales.stg_sales(spark, data_dir("sf0.01"))
+    stg = sales.stg_all_sales(spark, data_dir("sf0.01"))
     out = learning.genre_imputation(stg)
     labelled = stg.where(F.col("genre") != "")
     train = labelled.where(~F.col("game_platform_id").endswith("0"))
@@ -52,11 +52,11 @@ def test_genre_imputation_predicts_seen_genres(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_genre_imputation_is_no_worse_than_the_most_common_genre(spark, scale):
-    stg = sales.stg_sales(spark, data_dir(scale))
+def test_genre_imputation_beats_the_most_common_genre(spark, scale):
+    stg = sales.stg_all_sales(spark, data_dir(scale))
     truth = stg.where(F.col("genre") != "").select("game_name", "platform", "genre", "game_platform_id").toPandas()
     held = truth.game_platform_id.str.endswith("0")
     mode = truth[~held].genre.value_counts().idxmax()
     got = learning.genre_imputation(stg).where("is_validation").toPandas() \
         .merge(truth[held], on=["game_name", "platform"])
-    assert (got.predicted_genre == got.genre).mean() >= (got.genre == mode).mean()
+    assert (got.predicted_genre == got.genre).mean() >= 1.2 * (got.genre == mode).mean()
