@@ -81,6 +81,19 @@ def test_shared_passages_are_located(spark):
     assert (got[3]["start_word"], got[3]["n_words"], got[3]["source_id"]) == (70, 60, 1)
 
 
+def test_passages_of_lines_that_also_stand_alone(spark):
+    # Each line of a passage stands alone in earlier documents; two later ones share it whole.
+    rows, expected = [], set()
+    for n in range(40):
+        lines = [prose(20) for _ in range(3)]
+        rows += [(1000 * k + n, f"{prose(40)} {lines[k % 3]} {prose(40)}") for k in range(30)]
+        rows += [(100_000 + n, f"{prose(30)} {' '.join(lines)} {prose(30)}"),
+                 (200_000 + n, f"{prose(50)} {' '.join(lines)} {prose(10)}")]
+        expected.add((200_000 + n, 50, 60, 100_000 + n, 30))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in repeated_passages(docs).collect()} == expected
+
+
 def test_leaks_are_found_and_clean_documents_kept(spark):
     items = [(i, prose(n)) for i, n in enumerate([15, 30, 60])] + [(8, None), (9, "too short")]
     rows = [(10, f"{prose(50)} {items[0][1]} {prose(20)}"), (11, items[1][1].upper()),
