@@ -168,6 +168,16 @@ def learn_rules(labelled: DataFrame) -> list[str]:
     return rules
 
 
+def rules_from_labels(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> list[str]:
+    """Rules learned from those rows of ``measured``, made by ``statistics``, that have a label."""
+    known = labels.where(f"`{id_col}` IS NOT NULL AND quality IS NOT NULL") \
+        .select(F.col(id_col).alias("id"), (F.col("quality") == 0).cast("int").alias("bad"))
+    share = min(1.0, TRAINING_ROWS / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    return learn_rules(stored(
+        measured.where("NOT base_failed").select("id", *SHARES).join(chosen, "id"), "labelled"))
+
+
 def first_rule(rules: list[str]) -> Column:
     """Number of the first rule that a row meets (from 1), or null."""
     verdict = F.when(F.lit(False), F.lit(0))
@@ -186,12 +196,7 @@ def judged(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     columns are not read.
     """
     measured = stored(statistics(docs, id_col, text_col), "statistics")
-    known = labels.where(f"`{id_col}` IS NOT NULL AND quality IS NOT NULL") \
-        .select(F.col(id_col).alias("id"), (F.col("quality") == 0).cast("int").alias("bad"))
-    share = min(1.0, TRAINING_ROWS / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    rules = learn_rules(stored(
-        measured.where("NOT base_failed").select("id", *SHARES).join(chosen, "id"), "labelled"))
+    rules = rules_from_labels(measured, labels, id_col)
     return measured.withColumn("rule", first_rule(rules)).select(
         F.col("id").alias(id_col), *COUNTS, "base_failed",
         F.expr("NOT base_failed AND rule IS NULL").alias("kept"), "rule")

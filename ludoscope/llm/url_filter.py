@@ -1,9 +1,9 @@
-"""Judge web addresses by listed rules and by what similar addresses were.
+"""Judge web addresses by listed rules and by what pages at similar addresses are like.
 
-Addresses that a rule decides also teach about the others. Per host, paths form a
-tree of templates. A segment's numbers become wildcards at once; where the children
+Where no rule decides, the quality of the pages' texts does, judged as that of
+documents. Per host, paths form a tree of templates. A segment's numbers become wildcards at once; where the children
 of a branch hardly ever repeat, the whole segment does. Sibling branches whose
-labelled shares of blocked addresses differ by no more than chance are merged. Each
+shares of bad pages differ by no more than chance are merged. Each
 template's share is smoothed towards its host's and that towards the corpus's, and
 templates over one half are blocked. All of this works on counts per template.
 """
@@ -15,11 +15,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludoscope.llm.quality_rules import first_rule, rules_from_labels, statistics
 from ludoscope.session import stored
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-#: Labelled addresses that the smoothing counts as much as.
+#: Judged pages that the smoothing counts as much as.
 PRIOR = 5.0
 #: A branch with at least so many children, most of them seen once, is variable.
 MANY_CHILDREN = 20
@@ -51,7 +52,7 @@ def learn_templates(seen: DataFrame) -> DataFrame:
     """Whether each (host, shape) is blocked, learned from ``seen``.
 
     ``seen`` has host, shape (path segments with numbers as wildcards), n, labelled
-    and blocked (counts of addresses). Returns host, shape and blocked.
+    and blocked (counts of pages, of judged and of bad ones). Returns host, shape and blocked.
     """
     # Branches whose children hardly repeat: their segment is variable.
     levels = seen.select("host", "n", F.expr("""explode(transform(sequence(1, size(shape)), i ->
@@ -90,24 +91,43 @@ def learn_templates(seen: DataFrame) -> DataFrame:
         judged.select("host", "template", "blocked"), ["host", "template"]).drop("template")
 
 
+def html_text(html: Column) -> Column:
+    """The text of a page without scripts, styles, comments and tags, a line per block."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)", " ")
+    text = F.regexp_replace(text, r"(?i)</?(p|div|h[1-6]|li|ul|ol|tr|table|br|title|article|section"
+                                  r"|nav|header|footer|pre|blockquote)\b[^>]*>", "\n")
+    return F.regexp_replace(text, r"</?[A-Za-z!][^>]*>|&#?\w+;", " ")
+
+
+def with_quality(pages: DataFrame, quality_rules: list[str]) -> DataFrame:
+    """page_id and url of ``pages``, and whether the text is bad (null without html)."""
+    texts = pages.select(F.struct("page_id", "url", F.col("html").isNotNull().alias("known")).alias("page"),
+                         html_text(F.col("html")).alias("text"))
+    bad = F.col("base_failed") | first_rule(quality_rules).isNotNull()
+    return statistics(texts, "page", "text").select(
+        "id.page_id", "id.url", F.when(F.col("id.known"), bad).alias("bad"))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id",
-               url_col: str = "url") -> DataFrame:
+               url_col: str = "url", bad_col: str | None = None) -> DataFrame:
     """Per row of ``pages``: its id, host, path, rule and verdict (allow or block).
 
     Without a fitting rule, rule is null and the verdict is that of the address's
-    template. Null and malformed addresses have an empty host and path and are judged
+    template, learned from ``bad_col``: whether a page is bad, or null if unknown. Null and malformed addresses have an empty host and path and are judged
     together. Ids may be null or repeated. Other columns are not read.
     """
     host, path = host_and_path(F.col(url_col))
     split = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = stored(pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
+    bad = F.col(bad_col) if bad_col else F.lit(None).cast("boolean")
+    rows = stored(pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"),
+                               bad.alias("bad"))
                   .withColumn("found", matching_rule(rules))
                   .withColumn("shape", F.transform(split, lambda s: F.regexp_replace(s, "[0-9]+", "*")))
                   .withColumn("shape", F.when(F.size("shape") == 0, F.array(F.lit(""))).otherwise(
                       F.col("shape"))), "urls")
     seen = rows.groupBy("host", "shape").agg(
-        F.count("*").alias("n"), F.count("found").alias("labelled"),
-        F.count(F.when(F.col("found.verdict") == "block", 1)).alias("blocked"))
+        F.count("*").alias("n"), F.count("bad").alias("labelled"),
+        F.count_if("bad").alias("blocked"))
     learned = learn_templates(stored(seen, "shapes"))
     return rows.join(learned, ["host", "shape"], "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("found.rule").alias("rule"),
@@ -116,4 +136,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' addresses are allowed or blocked, and by which rule."""
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), RULES)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    known = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id", "left_semi")
+    quality_rules = rules_from_labels(stored(statistics(known), "statistics"), labels)
+    pages = with_quality(spark.read.parquet(f"{folder}/pages.parquet"), quality_rules)
+    return judge_urls(pages, RULES, bad_col="bad")

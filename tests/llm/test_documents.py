@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ludoscope.llm.chat import chat_digests, format_chats, read_chats
 from ludoscope.llm.personal_data import find_personal_data, mask_personal_data
 from ludoscope.llm.quality_rules import judged, statistics
-from ludoscope.llm.url_filter import judge_urls
+from ludoscope.llm.url_filter import judge_urls, with_quality
 from ludoscope.llm.warc import read_warc, write_warc
 
 
@@ -111,3 +111,14 @@ def test_addresses_follow_rules_then_similar_addresses(spark):
     assert (got[40]["rule"], got[40]["verdict"]) == ("bad.example/ads/fair/", "allow")
     assert got[42]["rule"] is None and got[43]["rule"] is None
     assert (got[44]["host"], got[44]["path"], got[45]["path"]) == ("", "", "")
+
+
+def test_bad_templates_are_blocked_beside_good_ones(spark):
+    # Made-up pages: one section repeats a phrase, the other has plain sentences.
+    good = "<p>" + " ".join(f"word{i}" for i in range(40)) + "</p><script>" + "buy now " * 90 + "</script>"
+    bad = "<style>p{}</style><p>" + "buy this cheap thing now " * 20 + "</p>"
+    rows = [(i, f"http://shop.example/{part}/{i}", html) for i in range(60)
+            for part, html in (("offers", bad if i % 10 else None), ("guides", good))]
+    pages = with_quality(spark.createDataFrame(rows, "page_id long, url string, html string"), [])
+    got = {(r["path"].split("/")[1], r["verdict"]) for r in judge_urls(pages, [], bad_col="bad").collect()}
+    assert got == {("offers", "block"), ("guides", "allow")}
