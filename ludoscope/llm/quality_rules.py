@@ -168,14 +168,18 @@ def learn_rules(labelled: DataFrame) -> list[str]:
     return rules
 
 
-def rules_from_labels(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> list[str]:
-    """Rules learned from those rows of ``measured``, made by ``statistics``, that have a label."""
+def training_labels(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Id and bad (1 or 0) of about TRAINING_ROWS labelled rows at most, by a hash of their id."""
     known = labels.where(f"`{id_col}` IS NOT NULL AND quality IS NOT NULL") \
         .select(F.col(id_col).alias("id"), (F.col("quality") == 0).cast("int").alias("bad"))
     share = min(1.0, TRAINING_ROWS / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    return learn_rules(stored(
-        measured.where("NOT base_failed").select("id", *SHARES).join(chosen, "id"), "labelled"))
+    return known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def rules_from_labels(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> list[str]:
+    """Rules learned from those rows of ``measured``, made by ``statistics``, that have a label."""
+    return learn_rules(stored(measured.where("NOT base_failed").select("id", *SHARES)
+                              .join(training_labels(labels, id_col), "id"), "labelled"))
 
 
 def first_rule(rules: list[str]) -> Column:

@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludoscope.llm.quality_rules import first_rule, rules_from_labels, statistics
+from ludoscope.llm.quality_rules import first_rule, rules_from_labels, statistics, training_labels
 from ludoscope.session import stored
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -48,23 +48,40 @@ def matching_rule(rules: list[tuple[str, str, str]]) -> Column:
     return found
 
 
+def with_wildcards(seen: DataFrame) -> DataFrame:
+    """``seen`` with each shape's template, in which variable segments are wildcards.
+
+    A segment is variable where a branch has many children that hardly repeat. Such a
+    wildcard joins the branches behind it, among which the next variable segment may
+    show, so the search is repeated until it finds none.
+    """
+    templates = seen.withColumn("template", F.col("shape"))
+    while True:
+        segments = templates.groupBy("host", "template").agg(F.sum("n").alias("n")).select(
+            "host", "template", "n", F.expr("""explode(transform(sequence(1, size(template)), i ->
+                struct(i AS level, slice(template, 1, i - 1) AS parent, element_at(template, i) AS child))) AS at""")) \
+            .select("host", "template", "n", "at.*").where("child != '*'")
+        variable = stored(
+            segments.groupBy("host", "parent", "child").agg(F.sum("n").alias("n")).groupBy("host", "parent")
+            .agg(F.count("*").alias("children"), F.count_if(F.col("n") == 1).alias("single"))
+            .where((F.col("children") >= MANY_CHILDREN) & (F.col("single") * 2 > F.col("children")))
+            .select("host", "parent"), "variable")
+        if variable.isEmpty():
+            return stored(templates, "templates")
+        found = segments.join(variable, ["host", "parent"]).groupBy("host", "template") \
+            .agg(F.collect_set("level").alias("levels"))
+        templates = stored(templates.join(found, ["host", "template"], "left").withColumn("template", F.expr(
+            "transform(template, (s, i) -> if(coalesce(array_contains(levels, i + 1), false), '*', s))"))
+            .drop("levels"), "templates")
+
+
 def learn_templates(seen: DataFrame) -> DataFrame:
     """Whether each (host, shape) is blocked, learned from ``seen``.
 
     ``seen`` has host, shape (path segments with numbers as wildcards), n, labelled
     and blocked (counts of pages, of judged and of bad ones). Returns host, shape and blocked.
     """
-    # Branches whose children hardly repeat: their segment is variable.
-    levels = seen.select("host", "n", F.expr("""explode(transform(sequence(1, size(shape)), i ->
-        struct(slice(shape, 1, i - 1) AS parent, element_at(shape, i) AS child))) AS at""")) \
-        .groupBy("host", "at.parent", "at.child").agg(F.sum("n").alias("n"))
-    variable = levels.groupBy("host", "parent").agg(
-        F.count("*").alias("children"), F.count(F.when(F.col("n") == 1, 1)).alias("single")) \
-        .where((F.col("children") >= MANY_CHILDREN) & (F.col("single") * 2 > F.col("children")))
-    flags = variable.groupBy("host").agg(F.collect_set("parent").alias("variable"))
-    templates = stored(seen.join(flags, "host", "left").withColumn("template", F.expr("""
-        transform(shape, (s, i) -> if(coalesce(array_contains(variable, slice(shape, 1, i)), false),
-                                      '*', s))""")).drop("variable"), "templates")
+    templates = with_wildcards(seen)
 
     # Siblings have the same host and parent; each branch is compared with all of them.
     branch = templates.groupBy("host", "template").agg(
@@ -137,7 +154,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' addresses are allowed or blocked, and by which rule."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    known = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id", "left_semi")
+    # The labels to learn from are few by their bound, so documents are filtered where they are read.
+    chosen = F.broadcast(training_labels(labels).select(F.col("id").alias("doc_id")))
+    known = spark.read.parquet(f"{folder}/documents.parquet").join(chosen, "doc_id", "left_semi")
     quality_rules = rules_from_labels(stored(statistics(known), "statistics"), labels)
     pages = with_quality(spark.read.parquet(f"{folder}/pages.parquet"), quality_rules)
     return judge_urls(pages, RULES, bad_col="bad")

@@ -122,3 +122,15 @@ def test_bad_templates_are_blocked_beside_good_ones(spark):
     pages = with_quality(spark.createDataFrame(rows, "page_id long, url string, html string"), [])
     got = {(r["path"].split("/")[1], r["verdict"]) for r in judge_urls(pages, [], bad_col="bad").collect()}
     assert got == {("offers", "block"), ("guides", "allow")}
+
+
+def test_templates_with_two_variable_segments(spark):
+    names = ["".join(random.Random(k).choices("abcdefghij", k=8)) for k in range(2000)]
+    rows = [(k, f"http://host.net/u/{names[k]}/{kind}/{names[1000 + k]}", kind == "spam")
+            for k in range(400) for kind in ("spam" if k % 2 else "post",)]
+    rows += [(1000 + k, f"http://host.net/u/{names[600 + k]}/{kind}/{names[1600 + k]}", None)
+             for k in range(100) for kind in ("spam" if k % 2 else "post",)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, [], bad_col="bad").collect()}
+    assert all(got[1000 + k] == ("block" if k % 2 else "allow") for k in range(100))
+    assert judge_urls(pages.limit(0), [], bad_col="bad").count() == 0
