@@ -77,10 +77,12 @@ def _all_orphans(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
         .select("table_name", "column_name", "value", "rows")
 
 
-def evaluate(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
+def evaluate(checks: list[Check], built: dict[str, DataFrame],
+             measured: dict[str, dict] | None = None) -> DataFrame:
     """One row per check: table_name, column_name, rule, failures, passed.
 
-    Not-null counts are one aggregation per table; all uniqueness checks
+    Not-null counts come from ``measured`` (null rows by table and column, as counted
+    when the table was written), else from one aggregation per table; all uniqueness checks
     share one aggregation over a long (table, column, value) form, and all
     referential checks one anti join, so the whole report is a handful of
     shuffles however many checks there are.
@@ -92,6 +94,12 @@ def evaluate(checks: list[Check], built: dict[str, DataFrame]) -> DataFrame:
         if c.rule == NOT_NULL:
             by_table.setdefault(c.table, []).append(c.column)
     for table, cols in by_table.items():
+        seen = (measured or {}).get(table, {})
+        if set(cols) <= set(seen):
+            parts.append(spark.createDataFrame(
+                [(table, c, NOT_NULL, seen[c]) for c in cols],
+                "table_name string, column_name string, rule string, failures bigint"))
+            continue
         parts.append(null_counts(built[table], cols).select(
             F.lit(table).alias("table_name"), "column_name", F.lit(NOT_NULL).alias("rule"),
             F.col("null_rows").alias("failures")))

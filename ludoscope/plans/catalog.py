@@ -13,6 +13,8 @@ combined map-side before the shuffle, so hot ids stay cheap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ludoscope.functions import (esrb_name, genre_names, parse_date,
                                  parse_instant, platform_names, surrogate_key,
                                  trim_spaces)
 from ludoscope.operators.pick import last_per_key
+from ludoscope.sinks.merge import MergedTable
 from ludoscope.sources import tables
 
 # The 13 fields of a flattened catalogue record.
@@ -149,17 +152,41 @@ def child_tables(spark: SparkSession, root: str) -> DataFrame:
     return child_rows(games_merge(spark, root))
 
 
+# What the stored games keep, so that later records can be compared with them.
+LOAD_ORDER = ["loaded_at", "load_id", "changed_at", "page", "position"]
+STORED_GAMES = "id bigint, name string, slug string, released string, rating double, rating_top bigint, " \
+               "ratings_count bigint, metacritic bigint, playtime bigint, updated string, esrb_rating string, " \
+               "genres array<string>, platforms array<string>, load_id bigint, loaded_at timestamp, " \
+               "changed_at timestamp, page int, position int"
+
+
+def games_table(spark: SparkSession, root: str) -> MergedTable:
+    """The merged games below ``root``, one row per id."""
+    return MergedTable(spark, root, "id", STORED_GAMES)
+
+
+def merge_records(games: MergedTable, records: DataFrame, label: str) -> None:
+    """Merge game records into the stored games; the latest load wins, as in ``merge_loads``.
+
+    Stored games keep what orders them, so the records of one load may come in several parts.
+    """
+    def latest(rows: DataFrame) -> DataFrame:
+        kept = [c for c in rows.columns if c != "id"]
+        return last_per_key(rows, {"id": "id"}, [F.col(c) for c in LOAD_ORDER], kept)
+
+    flat = flatten_game_records(records).withColumn("changed_at", parse_instant("updated"))
+    games.merge(latest(flat), latest, label)
+
+
 def games_merge_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Write the merged games table keyed by id and return it as written.
+    """Merge the loads into the stored games table and return it.
 
-    The merge is deterministic, so running it again over the same loads
-    writes an identical table.
+    Only folders with changed games are rewritten: the same loads change nothing.
     """
     from ludoscope.session import fresh_dir
-    from ludoscope.sinks.store import TableStore
-    store = TableStore(spark, store_root or fresh_dir(spark, "games"))
-    store.publish("games", store.write("games", games_merge(spark, root)))
-    return store.read("games")
+    games = games_table(spark, store_root or fresh_dir(spark, "games"))
+    merge_records(games, tables.game_records(spark, root), uuid.uuid4().hex)
+    return games.read().select(*GAMES_COLUMNS)
 
 
 def child_tables_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -168,9 +195,9 @@ def child_tables_job(spark: SparkSession, root: str, store_root: str | None = No
     from ludoscope.sinks.store import TableStore
     store = TableStore(spark, store_root or fresh_dir(spark, "children"))
     children = child_tables(spark, root)
-    entries = []
+    folders = {}
     for list_name in ("genres", "platforms"):
         name = f"games__{list_name}"
-        entries.append((name, store.write(name, children.where(F.col("list_name") == list_name)), None))
-    store.publish_many(entries)
+        folders[name] = store.write(name, children.where(F.col("list_name") == list_name))
+    store.publish(folders)
     return store.read("games__genres").unionByName(store.read("games__platforms"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from ludoscope.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Check
 
 
@@ -56,6 +59,12 @@ CATALOG_TABLES = ["stg_catalog", "fct_catalog"]
 MARTS = ["dim_genre", "dim_publisher", "dim_platform", "fct_catalog", "fct_sales", "fct_enriched"]
 
 
+def null_measures(table: str) -> dict[str, Column]:
+    """Null counts of the columns that ``table`` declares not null, to take while it is written."""
+    return {c.column: F.count_if(F.col(c.column).isNull())
+            for c in CHECKS if c.table == table and c.rule == NOT_NULL}
+
+
 def ancestors(table: str) -> set[str]:
     """Every table ``table`` is built from, directly or not."""
     seen: set[str] = set()

@@ -3,11 +3,12 @@
 A job writes each model once as a new table version, reads the written
 version back for the models built on it (so no plan is computed twice and
 lineage stays short), evaluates the contracts over the written tables and
-publishes through the store's manifest only what passed.
+publishes only what passed. Rows and nulls are counted while the tables are written.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -69,7 +70,8 @@ def write_in_levels(spark: SparkSession, store: TableStore, builders: dict[str,
     for level in _levels(list(builders), depends):
         plans = {name: builders[name](built) for name in level}
         with ThreadPoolExecutor(max_workers=len(plans)) as pool:
-            written = dict(zip(plans, pool.map(lambda n: store.write(n, plans[n]), plans)))
+            written = dict(zip(plans, pool.map(
+                lambda n: store.write(n, plans[n], contracts.null_measures(n)), plans)))
         for name, path in written.items():
             paths[name] = path
             built[name] = spark.read.parquet(path)
@@ -94,11 +96,11 @@ def built_tables(spark: SparkSession, root: str, store_root: str | None = None)
     Stored tables are taken as they are, whatever their contracts say.
     """
     store = _store(spark, store_root, "models")
-    stored = {n: store.read(n) for n in contracts.BUILD_ORDER} if store_root else {}
-    if stored and all(t is not None for t in stored.values()):
-        return stored
+    folders = store.folders()
+    if set(contracts.BUILD_ORDER) <= set(folders):
+        return {n: spark.read.parquet(folders[n]) for n in contracts.BUILD_ORDER}
     built, paths = write_models(spark, root, store)
-    store.publish_many([(n, p, None) for n, p in paths.items()])
+    store.publish(paths)
     return built
 
 
@@ -113,8 +115,8 @@ def check_stored_marts(spark: SparkSession, store: TableStore) -> DataFrame:
     if absent:
         raise LookupError(f"tables not stored: {', '.join(absent)}")
     checks = contracts.checks_for(contracts.MARTS)
-    store.publish("contract_violations",
-                  store.write("contract_violations", quality.breaking_values(checks, marts)))
+    store.publish({"contract_violations": store.write(
+        "contract_violations", quality.breaking_values(checks, marts))})
     return quality.evaluate(checks, marts)
 
 
@@ -124,26 +126,19 @@ def full_build(spark: SparkSession, root: str, store_root: str | None = None) ->
     """
     store = _store(spark, store_root, "full-build")
     built, paths = write_models(spark, root, store)
-    report = quality.evaluate(contracts.CHECKS, built)
+    report = quality.evaluate(contracts.CHECKS, built, store.measured)
     failed = {r["table_name"]: r["n"] for r in
               report.where(~F.col("passed")).groupBy("table_name")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts = {}
-    count_rows = None
-    for name in contracts.BUILD_ORDER:
-        part = built[name].agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(name).alias("table_name"), "rows")
-        count_rows = part if count_rows is None else count_rows.unionByName(part)
-    counts = {r["table_name"]: r["rows"] for r in count_rows.collect()}
     summary = []
-    to_publish = []
+    to_publish = {}
     for name in contracts.BUILD_ORDER:
         ok = failed.get(name, 0) == 0 and all(failed.get(a, 0) == 0
                                               for a in contracts.ancestors(name))
-        summary.append((name, int(counts[name]), int(failed.get(name, 0)), ok))
+        summary.append((name, store.measured[name]["rows"], int(failed.get(name, 0)), ok))
         if ok:
-            to_publish.append((name, paths[name], {"rows": int(counts[name])}))
-    store.publish_many(to_publish)
+            to_publish[name] = paths[name]
+    store.publish(to_publish)
     return spark.createDataFrame(
         summary, "table_name string, rows bigint, failed_checks int, published boolean")
 
@@ -174,11 +169,16 @@ def gate(report: DataFrame) -> None:
         raise quality.ContractError(f"contracts failed: {detail}")
 
 
+def row_counts(store: TableStore) -> str:
+    """Rows of each table that this job wrote, as JSON."""
+    return json.dumps({name: seen["rows"] for name, seen in store.measured.items()}, sort_keys=True)
+
+
 def write_sales(spark: SparkSession, root: str, store: TableStore) \
-        -> tuple[dict[str, DataFrame], list[tuple[str, str, dict | None]]]:
+        -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Write, without publishing, the sales snapshot, the seed and the sales marts.
 
-    Returns the written tables and the entries that publish them.
+    Returns the written tables and their folders; the store has measured their rows.
     """
     snapshot = tables.sales_rows(spark, root)
     steps: dict[str, Builder] = {
@@ -191,11 +191,7 @@ def write_sales(spark: SparkSession, root: str, store: TableStore) \
         "fct_sales": lambda t: sales.fact_sales(t["stg_sales"], t["platform_seed"]),
     }
     depends = dict(WRITE_DEPENDS, vgsales=[], stg_sales=["vgsales"])
-    built, paths = write_in_levels(spark, store, steps, depends)
-    raw = built["vgsales"]
-    # Row count of the written snapshot comes from Parquet footers, not a scan.
-    meta = {"rows": raw.count(), "columns": len(raw.columns)}
-    return built, [(n, p, meta if n == "vgsales" else None) for n, p in paths.items()]
+    return write_in_levels(spark, store, steps, depends)
 
 
 def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -206,7 +202,7 @@ def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None
     tables stay current. Returns the published sales fact.
     """
     store = _store(spark, store_root, "sales-job")
-    built, entries = write_sales(spark, root, store)
-    gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built))
-    store.publish_many(entries)
+    built, folders = write_sales(spark, root, store)
+    gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built, store.measured))
+    store.publish(folders, row_counts(store))
     return store.read("fct_sales")

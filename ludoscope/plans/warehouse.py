@@ -18,18 +18,17 @@ def warehouse_refresh(spark: SparkSession, root: str, store_root: str | None = N
     The sales snapshot replaces the former one; landed paging runs are applied
     to the catalogue. The enriched fact joins each sales row to at most one game
     per title. If any contract fails the job raises and every published table
-    stays as it was; otherwise one manifest append publishes all of them, each
-    with its row count. Returns the published enriched fact.
+    stays as it was; otherwise all of them are published at once, with a note of
+    their row counts. Returns the published enriched fact.
     """
     store = TableStore(spark, store_root or fresh_dir(spark, "warehouse"))
-    built, entries = jobs.write_sales(spark, root, store)
+    built, folders = jobs.write_sales(spark, root, store)
     games, paths, _ = write_update(spark, store, tables.api_pages(spark, root))
     built = {**built, **games}
     enriched = matching.enrich(built["fct_sales"], matching.one_game_per_title(built["fct_catalog"]))
-    path = store.write("fct_enriched", enriched)
-    built["fct_enriched"] = spark.read.parquet(path)
-    jobs.gate(quality.evaluate(contracts.CHECKS, built))
-    places = [(n, p) for n, p, _ in entries] + list(paths.items()) + [("fct_enriched", path)]
-    # Row counts come from Parquet footers.
-    store.publish_many([(n, p, {"rows": built[n].count()}) for n, p in places])
+    folders = {**folders, **paths, "fct_enriched": store.write(
+        "fct_enriched", enriched, contracts.null_measures("fct_enriched"))}
+    built["fct_enriched"] = spark.read.parquet(folders["fct_enriched"])
+    jobs.gate(quality.evaluate(contracts.CHECKS, built, store.measured))
+    store.publish(folders, jobs.row_counts(store))
     return store.read("fct_enriched")

@@ -1 +1 @@
-"""Writers: versioned tables published atomically through a manifest."""
+"""Writers: tables published together, and tables that rows are merged into."""

@@ -1,73 +1,65 @@
-"""A folder of versioned Parquet tables with an append-only manifest.
+"""Tables that a job publishes together.
 
-Writing a table puts a complete new version in its own folder; publishing
-appends one manifest row naming it. Readers resolve a table through the
-manifest, so they see the previous version until the new one is fully
-written and published, and a job stopped half-way leaves only an unused
-folder behind. Plain Parquet cannot overwrite a path that is being read;
-new folders per version avoid that, and any reader keeps a consistent view.
+A job writes each table with Spark's own writer into a new folder. Publishing
+appends one row that names the current folder of every table, so readers see all
+tables of a job at once or none, and a stopped job changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "table_name string, version string, path string, " \
-                  "published_at timestamp, meta string"
+POINTER = "number bigint, folders map<string, string>, note string"
 
 
 class TableStore:
-    """Versioned tables below ``root``: stage (write), then publish."""
+    """The published tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.manifest_path = f"{self.root}/_manifest"
-        # An empty append creates the manifest folder, so readers never miss it.
-        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
+        self.pointer = f"{self.root}/_current"
+        #: What was measured while writing, by table.
+        self.measured: dict[str, dict] = {}
+        # An empty append creates the folder, so readers never miss it.
+        spark.createDataFrame([], POINTER).write.mode("append").parquet(self.pointer)
 
-    def write(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new, unpublished version of ``name``; return its path."""
-        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
+    def write(self, name: str, df: DataFrame, measures: dict[str, Column] | None = None) -> str:
+        """Write ``df`` to a new folder for table ``name``, unpublished; return the folder.
+
+        ``measures`` are aggregates taken while the rows are written, without a scan
+        of their own; ``measured`` then holds them beside the number of rows.
+        """
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                   *[c.alias(n) for n, c in (measures or {}).items()]).write.parquet(path)
+        self.measured[name] = seen.get
         return path
 
-    def publish(self, name: str, path: str, meta: dict | None = None) -> None:
-        """Make the version at ``path`` the current one (one atomic append)."""
-        version = path.rsplit("v=", 1)[-1]
-        row = [(name, version, path, dt.datetime.now(dt.timezone.utc),
-                json.dumps(meta or {}, sort_keys=True, default=str))]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.manifest_path)
+    def _latest(self) -> tuple[int, dict[str, str], str | None]:
+        row = self.spark.read.schema(POINTER).parquet(self.pointer) \
+            .agg(F.max_by(F.struct("number", "folders", "note"), "number").alias("last")).first()["last"]
+        return tuple(row) if row else (0, {}, None)
 
-    def publish_many(self, entries: list[tuple[str, str, dict | None]]) -> None:
-        """Publish several versions together in one manifest append."""
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(n, p.rsplit("v=", 1)[-1], p, now, json.dumps(m or {}, sort_keys=True, default=str))
-                for n, p, m in entries]
-        if rows:
-            self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1) \
-                .write.mode("append").parquet(self.manifest_path)
+    def folders(self) -> dict[str, str]:
+        """The folder of every published table."""
+        return self._latest()[1]
 
-    def _manifest(self) -> DataFrame:
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+    def note(self) -> str | None:
+        """What the last job noted about its progress."""
+        return self._latest()[2]
 
-    def current_entry(self, name: str) -> dict | None:
-        """The latest published entry of ``name`` (path and meta), or None."""
-        rows = self._manifest().where(F.col("table_name") == name) \
-            .orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return {"path": r["path"], "version": r["version"], "meta": json.loads(r["meta"])}
+    def publish(self, folders: dict[str, str], note: str | None = None) -> None:
+        """Make these folders the tables' current ones, all at once; other tables stay."""
+        number, before, _ = self._latest()
+        self.spark.createDataFrame([(number + 1, {**before, **folders}, note)], POINTER) \
+            .coalesce(1).write.mode("append").parquet(self.pointer)
 
     def read(self, name: str) -> DataFrame | None:
-        """The current version of ``name``, or None when never published."""
-        entry = self.current_entry(name)
-        return None if entry is None else self.spark.read.parquet(entry["path"])
+        """The published table ``name``, or None."""
+        path = self.folders().get(name)
+        return None if path is None else self.spark.read.parquet(path)

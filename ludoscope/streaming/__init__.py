@@ -1,8 +1,7 @@
 """Structured Streaming versions of the catalogue jobs.
 
-Each stream applies its micro-batches with ``foreachBatch`` to versioned
-tables in a ``TableStore``. A batch publishes its result together with its
-batch id in one manifest append; a batch replayed after a restart finds its
-id already published and is skipped, so output is exactly once. Progress
-lives in the query's checkpoint folder below the session's checkpoint root.
+Each stream applies its micro-batches with ``foreachBatch`` to stored tables. A
+batch that runs again after a stop changes nothing twice: merged rows stay the
+same, and published tables carry the number of the batch that they include.
+Progress lives in the query's checkpoint folder below the session's checkpoint root.
 """

@@ -8,22 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoscope.functions import parse_instant
-from ludoscope.operators.pick import last_per_key
 from ludoscope.operators.upsert import upsert
 from ludoscope.plans import catalog, catalog_jobs
 from ludoscope.session import fresh_dir
+from ludoscope.sinks.merge import MergedTable
 from ludoscope.sinks.store import TableStore
 from ludoscope.streaming.sources import read_table_stream
 
-# Columns the merged table keeps so a later micro-batch of the same load can
-# still be compared with the stored winner.
-ORDER_COLUMNS = ["loaded_at", "load_id", "_updated_at", "page", "position"]
 
-
-def _once(store: TableStore, marker: str, batch_id: int) -> bool:
+def _once(store: TableStore, batch_id: int) -> bool:
     """True when ``batch_id`` has not been published yet (replays are skipped)."""
-    entry = store.current_entry(marker)
-    return entry is None or entry["meta"].get("batch_id", -1) < batch_id
+    return int(store.note() or -1) < batch_id
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -34,51 +29,33 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     q.awaitTermination()
 
 
-def merge_stream(stream: DataFrame, store: TableStore, checkpoint: str) -> None:
-    """Upsert each micro-batch of game records into the merged games table.
+def merge_stream(stream: DataFrame, games: MergedTable, checkpoint: str) -> None:
+    """Merge each micro-batch of game records into the stored games table.
 
-    Within a load the winner is the latest ``updated``, then the greatest
-    (page, position), whichever micro-batch carried it, because the stored
-    row keeps its ordering columns and competes with the new records.
+    The stored games keep what orders them, so it doesn't matter which micro-batch
+    carried a record. A micro-batch that runs again after a stop is finished where it stood.
     """
-    spark = stream.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _once(store, "games", batch_id):
-            return
-        flat = catalog.flatten_game_records(batch) \
-            .withColumn("_updated_at", parse_instant("updated"))
-        keep = catalog.GAMES_COLUMNS[1:] + ["loaded_at", "_updated_at", "page", "position"]
-        current = store.read("games")
-        rows = flat.select("id", *keep)
-        if current is not None:
-            rows = rows.unionByName(current.select("id", *keep))
-        merged = last_per_key(rows, {"id": "id"}, [F.col(c) for c in ORDER_COLUMNS],
-                              list(dict.fromkeys(keep)))
-        path = store.write("games", merged)
-        store.publish("games", path, {"batch_id": batch_id})
-
-    run_stream(stream, handle, checkpoint)
+    run_stream(stream, lambda batch, number: catalog.merge_records(games, batch, f"batch-{number}"), checkpoint)
 
 
 def catalog_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """The merged games table kept current from the stream of game records."""
     base = fresh_dir(spark, "games-stream")
-    store = TableStore(spark, f"{base}/tables")
-    merge_stream(read_table_stream(spark, root, "game_records"), store, f"{base}/checkpoint")
-    return store.read("games").select(*catalog.GAMES_COLUMNS)
+    games = catalog.games_table(spark, f"{base}/games")
+    merge_stream(read_table_stream(spark, root, "game_records"), games, f"{base}/checkpoint")
+    return games.read().select(*catalog.GAMES_COLUMNS)
 
 
 def incremental_stream(stream: DataFrame, store: TableStore, checkpoint: str) -> None:
     """Per micro-batch of whole loads: merge games, stage, upsert the fact.
 
-    The games table and the fact are published together in one manifest
-    append, so a reader never sees one without the other.
+    The games table and the fact are published together, so a reader never
+    sees one without the other.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _once(store, "fct_catalog", batch_id):
+        if not _once(store, batch_id):
             return
         flat = catalog_jobs.records_as_loads(batch).cache()
         games = store.read("games")
@@ -94,8 +71,7 @@ def incremental_stream(stream: DataFrame, store: TableStore, checkpoint: str) ->
         new_fact = delta if fact is None else upsert(fact, delta, ["game_id"])
         games_path = store.write("games", new_games)
         fact_path = store.write("fct_catalog", new_fact)
-        store.publish_many([("games", games_path, {"batch_id": batch_id}),
-                            ("fct_catalog", fact_path, {"batch_id": batch_id})])
+        store.publish({"games": games_path, "fct_catalog": fact_path}, str(batch_id))
         flat.unpersist()
 
     run_stream(stream, handle, checkpoint)
@@ -126,11 +102,11 @@ def updates_per_day_stream(stream: DataFrame, store: TableStore, checkpoint: str
     counts = dated.groupBy("day", "id").agg(F.count(F.lit(1)).alias("records"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _once(store, "day_id_counts", batch_id):
+        if not _once(store, batch_id):
             return
         current = store.read("day_id_counts")
         nxt = batch if current is None else upsert(current, batch, ["day", "id"])
-        store.publish("day_id_counts", store.write("day_id_counts", nxt), {"batch_id": batch_id})
+        store.publish({"day_id_counts": store.write("day_id_counts", nxt)}, str(batch_id))
 
     q = counts.writeStream.outputMode("update").foreachBatch(handle) \
         .trigger(availableNow=True).option("checkpointLocation", checkpoint).start()

@@ -54,9 +54,9 @@ def test_a_new_run_is_applied_from_its_own_pages(spark, landed, ordered_runs, wh
         assert change["run_id"] == last
         assert (change["game_change"] == "added") == (change["id"] not in before)
 
-    version = store.current_entry("games")["version"]
+    folders = store.folders()
     assert catalog_update.update_catalog(spark, store, landed).count() == 0
-    assert store.current_entry("games")["version"] == version
+    assert store.folders() == folders
 
 
 def test_a_run_that_belongs_earlier_gives_the_same_tables(spark, landed, ordered_runs, whole, tmp_path):
@@ -71,13 +71,13 @@ def test_warehouse_publishes_all_tables_or_none(spark, tmp_path, monkeypatch):
     fact = warehouse.warehouse_refresh(spark, root, place)
     assert fact.count() == fact.select("game_name", "platform_code").distinct().count() > 0
     store = TableStore(spark, place)
-    versions = {n: store.current_entry(n)["version"] for n in ("fct_sales", "fct_enriched", "games")}
+    folders = store.folders()
     real = jobs.sales.stage_sales
     monkeypatch.setattr(jobs.sales, "stage_sales",
                         lambda raw: real(raw).withColumn("game_name", F.lit(None).cast("string")))
     with pytest.raises(quality.ContractError):
         warehouse.warehouse_refresh(spark, root, place)
-    assert versions == {n: store.current_entry(n)["version"] for n in versions}
+    assert folders == store.folders()
 
 
 def test_stored_marts_are_checked_as_they_are(spark, tmp_path):
@@ -88,10 +88,10 @@ def test_stored_marts_are_checked_as_they_are(spark, tmp_path):
     fact = built["fct_sales"]
     one = fact.where(F.col("genre_id") == genre["genre_id"]).limit(1)
     # Made-up damage: a row stored twice, the copy without its name, and a lost genre.
-    store.publish("fct_sales", store.write("fct_sales", fact.unionByName(
-        one.withColumn("game_name", F.lit(None).cast("string")))))
-    store.publish("dim_genre", store.write("dim_genre", built["dim_genre"].where(
-        F.col("genre_id") != genre["genre_id"])))
+    store.publish({
+        "fct_sales": store.write("fct_sales", fact.unionByName(
+            one.withColumn("game_name", F.lit(None).cast("string")))),
+        "dim_genre": store.write("dim_genre", built["dim_genre"].where(F.col("genre_id") != genre["genre_id"]))})
     report = {(r["table_name"], r["column_name"], r["rule"]): r["failures"]
               for r in jobs.check_stored_marts(spark, store).collect()}
     assert len(report) == 28

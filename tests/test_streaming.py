@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ludoscope.plans import catalog, catalog_jobs
-from ludoscope.sinks.store import TableStore
 from ludoscope.sources import pages
 from ludoscope.streaming import catalog_stream, page_stream
 from tests.conftest import data_dir, normalise
@@ -42,7 +41,7 @@ def test_stream_merge_with_split_loads_and_restart(spark, tmp_path):
     for p in hold:                                   # not landed yet
         os.rename(p, p + ".later")
     schema = spark.read.parquet(f"{root}/game_records.parquet").schema
-    store = TableStore(spark, f"file://{tmp_path}/tables")
+    store = catalog.games_table(spark, f"file://{tmp_path}/tables")
     ckpt = f"file://{tmp_path}/ckpt"
 
     def stream():
@@ -52,7 +51,7 @@ def test_stream_merge_with_split_loads_and_restart(spark, tmp_path):
         os.rename(p + ".later", p)
         os.utime(p, (1_800_000_000 + hold.index(p),) * 2)
     catalog_stream.merge_stream(stream(), store, ckpt)    # restarted query continues
-    got = store.read("games").select(*catalog.GAMES_COLUMNS)
+    got = store.read().select(*catalog.GAMES_COLUMNS)
     assert normalise(got.collect()) == normalise(catalog.games_merge(spark, root).collect())
 
 
