@@ -162,5 +162,24 @@ def breaking_values(checks: list[Check], built: dict[str, DataFrame]) -> DataFra
     return twice.select(*cols).unionByName(orphans.select(*cols)).unionByName(nulls)
 
 
+def breaking_changes(checks: list[Check], before: dict[str, DataFrame],
+                     after: dict[str, DataFrame]) -> DataFrame:
+    """What newly breaks the checks, no longer does, or still does, after tables changed.
+
+    One row per breaking value with the rows that hold it before and after, and
+    change: new, mended or kept. Foreign keys whose parent row was deleted are new.
+    """
+    key = ["table_name", "column_name", "rule", "value"]
+
+    def side(built: dict[str, DataFrame], now: int) -> DataFrame:
+        rows = F.col("rows").cast("bigint")
+        return breaking_values(checks, built).select(
+            *key, (rows * (1 - now)).alias("rows_before"), (rows * now).alias("rows_after"))
+    return side(before, 0).unionByName(side(after, 1)).groupBy(*key).agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")) \
+        .withColumn("change", F.when(F.col("rows_before") == 0, "new")
+                    .when(F.col("rows_after") == 0, "mended").otherwise("kept"))
+
+
 class ContractError(RuntimeError):
     """Raised when a declared contract fails before publishing."""

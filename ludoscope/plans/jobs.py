@@ -174,16 +174,15 @@ def row_counts(store: TableStore) -> str:
     return json.dumps({name: seen["rows"] for name, seen in store.measured.items()}, sort_keys=True)
 
 
-def write_sales(spark: SparkSession, root: str, store: TableStore) \
+def write_sales(store: TableStore, snapshot: DataFrame, seed: DataFrame) \
         -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Write, without publishing, the sales snapshot, the seed and the sales marts.
 
     Returns the written tables and their folders; the store has measured their rows.
     """
-    snapshot = tables.sales_rows(spark, root)
     steps: dict[str, Builder] = {
         "vgsales": lambda t: snapshot,
-        "platform_seed": lambda t: tables.platform_lookup(spark, root),
+        "platform_seed": lambda t: seed,
         "stg_sales": lambda t: sales.stage_sales(t["vgsales"]),
         "dim_genre": lambda t: sales.dim_genre(t["stg_sales"]),
         "dim_publisher": lambda t: sales.dim_publisher(t["stg_sales"]),
@@ -191,7 +190,15 @@ def write_sales(spark: SparkSession, root: str, store: TableStore) \
         "fct_sales": lambda t: sales.fact_sales(t["stg_sales"], t["platform_seed"]),
     }
     depends = dict(WRITE_DEPENDS, vgsales=[], stg_sales=["vgsales"])
-    return write_in_levels(spark, store, steps, depends)
+    return write_in_levels(store.spark, store, steps, depends)
+
+
+def load_sales(store: TableStore, snapshot: DataFrame, seed: DataFrame) -> DataFrame:
+    """Replace all sales tables of ``store`` by those of ``snapshot``; return the fact."""
+    built, folders = write_sales(store, snapshot, seed)
+    gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built, store.measured))
+    store.publish(folders, row_counts(store))
+    return store.read("fct_sales")
 
 
 def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -202,7 +209,4 @@ def sales_load_job(spark: SparkSession, root: str, store_root: str | None = None
     tables stay current. Returns the published sales fact.
     """
     store = _store(spark, store_root, "sales-job")
-    built, folders = write_sales(spark, root, store)
-    gate(quality.evaluate(contracts.checks_for(contracts.SALES_TABLES), built, store.measured))
-    store.publish(folders, row_counts(store))
-    return store.read("fct_sales")
+    return load_sales(store, tables.sales_rows(spark, root), tables.platform_lookup(spark, root))

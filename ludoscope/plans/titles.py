@@ -7,7 +7,7 @@ without gaps or doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludoscope.functions import title_key, trim_spaces
@@ -86,6 +86,25 @@ def title_crosswalk(stg_sales: DataFrame, fct_catalog: DataFrame) -> DataFrame:
                 F.col("distance").cast("int").alias("distance"))
 
 
+def sequel_changes(stg: DataFrame) -> DataFrame:
+    """Sales of each instalment of a title family against the instalment before it.
+
+    All titles of a family that first came out in the same year are one instalment; names
+    that differ only in case are one title. Sales are null where no row has any.
+    """
+    titles = stg.select(F.lower("game_name").alias("title"), "release_year",
+                        sales.global_sales(*sales.REGIONS).cast("decimal(20,6)").alias("sales")) \
+        .groupBy("title").agg(F.min("release_year").alias("release_year"), F.sum("sales").alias("sales"))
+    instalments = titles.where("release_year IS NOT NULL").withColumn("family", title_family("title")) \
+        .where("family != ''").groupBy("family", "release_year") \
+        .agg(F.count(F.lit(1)).alias("titles"), F.round(F.sum("sales"), 2).cast("double").alias("sales"))
+    before = Window.partitionBy("family").orderBy("release_year")
+    return instalments.withColumns({"previous_year": F.lag("release_year").over(before),
+                                    "previous_sales": F.lag("sales").over(before)}) \
+        .where("previous_year IS NOT NULL").withColumn("change_pct", F.when(
+            F.col("previous_sales") != 0, 100 * (F.col("sales") - F.col("previous_sales")) / F.col("previous_sales")))
+
+
 # ---- query entry points over a folder of raw tables -------------------------
 
 def sales_title_cluster_share(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +114,8 @@ def sales_title_cluster_share(spark: SparkSession, root: str) -> DataFrame:
 
 def title_crosswalk_query(spark: SparkSession, root: str) -> DataFrame:
     return title_crosswalk(sales.stg_sales(spark, root), catalog.fct_catalog(spark, root))
+
+
+def sequel_sales_change(spark: SparkSession, root: str) -> DataFrame:
+    """Instalments over both sales deliveries, staged together."""
+    return sequel_changes(sales.stg_all_sales(spark, root))

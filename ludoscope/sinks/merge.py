@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludoscope.functions import fingerprint
+
 
 class MergedTable:
     """A table below ``root`` with one row per ``key``."""
@@ -64,4 +66,4 @@ def _parts(rows: DataFrame) -> list[int]:
 def _prints(rows: DataFrame) -> DataFrame:
     """A fingerprint of each folder's rows, whatever their order."""
     values = [c for c in rows.columns if c != "part"]
-    return rows.groupBy("part").agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*values)))
+    return rows.groupBy("part").agg(F.count(F.lit(1)), F.bit_xor(fingerprint(rows, values)))

@@ -107,3 +107,41 @@ def test_stored_marts_are_checked_as_they_are(spark, tmp_path):
         {("fct_sales", "game_platform_id")}
     assert ("fct_sales", "game_name", 1) in {tuple(r) for r in jobs.dq_not_null(spark, "absent", place).collect()}
     assert genre["genre_id"] in {r["value"] for r in jobs.dq_relationships(spark, "absent", place).collect()}
+
+
+def test_enriched_fact_follows_a_new_run(spark, landed, ordered_runs, tmp_path):
+    root = data_dir("sf0.01")
+    rows, seed = tables.sales_rows(spark, root), tables.platform_lookup(spark, root)
+    stores = [TableStore(spark, f"file://{tmp_path}/{n}") for n in ("updated", "whole")]
+    former = warehouse.refresh(stores[0], rows, seed, landed.where(F.col("run_id") != ordered_runs[-1]))
+    key = ["game_name", "platform_code"]
+    before = {tuple(r[k] for k in key): r for r in former.collect()}
+    changes = {(r[0], r[1]): r for r in warehouse.update_enriched(stores[0], landed).collect()}
+    warehouse.refresh(stores[1], rows, seed, landed)
+    names = sorted(stores[1].folders())
+    assert sorted(stores[0].folders()) == names
+    for name in names:
+        one, two = (s.read(name) for s in stores)
+        assert normalise(one.select(*sorted(one.columns)).collect()) == \
+            normalise(two.select(*sorted(two.columns)).collect()), name
+    after = {tuple(r[k] for k in key): r for r in stores[1].read("fct_enriched").collect()}
+    want = {k: "added" if k not in before else "removed" if k not in after else "changed"
+            for k in {*before, *after} if before.get(k) != after.get(k)}
+    assert {k: r["change"] for k, r in changes.items()} == want and want
+    assert all(tuple(r)[3:] == tuple(after[k])[-4:] for k, r in changes.items() if k in after)
+    assert warehouse.update_enriched(stores[0], landed).count() == 0
+
+
+def test_games_that_later_runs_lack_are_stale(spark):
+    import datetime as dt
+    import json
+
+    def run(number, ids, more=None, status=200):  # made-up responses, one page a run
+        games = [{"id": i, "name": f"G{i} in {number}", "playtime": (i or 0) % 2, "updated": f"2024-01-0{number}"} for i in ids]
+        return (number, number, 1, dt.datetime(2024, 1, number), status, json.dumps({"next": more, "results": games}))
+    rows = [run(1, [1, 2, 3]), run(2, [2, 3, None]), run(3, [3, 4], status=500), run(4, [3])]
+    landed = spark.createDataFrame(
+        rows, "fetch_id bigint, run_id bigint, page int, requested_at timestamp, status int, body string")
+    got = sorted(tuple(r) for r in catalog_update.stale_games(landed).collect())
+    assert got == [(1, "G1 in 1", 1, 2, True, True), (2, "G2 in 2", 2, 1, True, False)]  # run 3 failed
+    assert catalog_update.stale_games(landed.limit(0)).count() == 0

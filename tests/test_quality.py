@@ -71,3 +71,18 @@ def test_sales_job_twice_gives_the_same_tables(spark, tmp_path):
     store = TableStore(spark, store_root)
     assert store.read("vgsales").count() == spark.read.parquet(
         f"{data_dir('sf0.001')}/sales_rows.parquet").count()   # replaced, not appended
+
+
+def test_changes_of_breaking_values(spark):
+    checks = [quality.Check("t", "id", "unique"), quality.Check("t", "id", "not_null"),
+              quality.Check("t", "p", "relationships", "parent", "id")]
+
+    def built(rows, parents):
+        return {"t": spark.createDataFrame(rows, "id int, p string"),
+                "parent": spark.createDataFrame([(p,) for p in parents], "id string")}
+    before = built([(1, "a"), (1, "a"), (2, "x"), (None, None), (3, "b"), (3, "b")], ["a", "b"])
+    after = built([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (4, "b"), (3, None)], ["a"])
+    got = {tuple(r) for r in quality.breaking_changes(checks, before, after).collect()}
+    assert got == {("t", "id", "unique", "1", 2, 3, "kept"), ("t", "id", "unique", "3", 2, 0, "mended"),
+                   ("t", "id", "not_null", None, 1, 0, "mended"), ("t", "p", "relationships", "x", 1, 0, "mended"),
+                   ("t", "p", "relationships", "b", 0, 2, "new")}

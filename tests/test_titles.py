@@ -27,6 +27,18 @@ def test_family_sales(spark):
     assert got == {"ore": (2, 3.0, 75.0), "tin": (1, None, None), "zinc": (1, 1.0, 25.0)}
 
 
+def test_sequels_against_the_instalment_before(spark):
+    rows = [("Ore", 2000, 1.0), ("ORE", 1999, 1.0), ("Ore II", 2003, 3.0), ("Ore III", 2003, None),
+            ("Ore IV", 2005, None), ("Ore V", 2006, 4.0), ("Tin", 2000, 1.0), ("Tin 2", None, 9.0),
+            ("???", 2000, 1.0), ("!!!", 2001, 1.0), ("Zinc", 2000, 0.0), ("Zinc 2", 2001, 1.0)]
+    stg = spark.createDataFrame([(n, y, s, 0.0, 0.0, 0.0) for n, y, s in rows],
+                                "game_name string, release_year int, na_sales double, eu_sales double, "
+                                "jp_sales double, other_sales double")
+    got = sorted(tuple(r) for r in titles.sequel_changes(stg).collect())
+    assert got == [("ore", 2003, 2, 3.0, 1999, 2.0, 50.0), ("ore", 2005, 1, None, 2003, 3.0, None),
+                   ("ore", 2006, 1, 4.0, 2005, None, None), ("zinc", 2001, 1, 1.0, 2000, 0.0, None)]
+
+
 def test_crosswalk(spark):
     stg = spark.createDataFrame([("Iron Vale", 2001), ("Iron Vale", 1999), ("Copper Hall", 2005),
                                  ("Silver Gate", 2005), ("Lead!Mine", None), ("Golden Mile", 2000)],
