@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ PIECES_PER_TASK = 25_000
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
+#: White space that is split off by hand: the pattern above can't look so far ahead.
+LONG_RUN = 100_000
+LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_RUN},}}+")
 
 
 class ByteTokenizer:
@@ -53,7 +57,15 @@ class ByteTokenizer:
             self.token_bytes[rank] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4")
+        ids: list[int] = []
+        at = 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+            # The last character of white space may belong to the word behind it.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode(text[at:run.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return np.array(ids + self.encoding.encode(text[at:], allowed_special="all"), dtype="<u4")
 
     def encode_many(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text.
@@ -62,8 +74,11 @@ class ByteTokenizer:
         word, with the space before it, is tokenized once for the whole batch;
         only texts with other spacing or control strings are tokenized alone.
         """
-        table = WordTable(texts)
-        alone = table.oddly_spaced() | pc.match_substring(texts, END_OF_TEXT) \
+        spaced = np.zeros(len(texts), bool)
+        for i in np.flatnonzero(pc.binary_length(texts).to_numpy() >= LONG_RUN):
+            spaced[i] = LONG_SPACE.search(texts[i].as_py()) is not None
+        table = WordTable(pc.if_else(pa.array(spaced), "", texts) if spaced.any() else texts)
+        alone = spaced | table.oddly_spaced() | pc.match_substring(texts, END_OF_TEXT) \
             .to_numpy(zero_copy_only=False)
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(table.words)], table.words), " ")
         ids = self.encoding.encode_to_numpy(" " + joined[0].as_py(), disallowed_special=()).astype("<u4")

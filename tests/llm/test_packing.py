@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from ludoscope.llm.packing import best_fit, fewest_bins, pack, sequences, token_pieces
+from ludoscope.llm.packing import ByteTokenizer, best_fit, fewest_bins, pack, sequences, token_pieces
 from ludoscope.llm.token_counts import CountingTransducer, chunk_map, compose, count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -29,6 +29,16 @@ def rows_of(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, piece string")
 
 
+def test_long_white_space_is_tokenized_as_by_the_library():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    texts = [" " * 1_000_000, "\n" * 2_000_000, f"a b{' ' * 1_200_000}c  d", f"x{chr(10) * 1_200_000}y z", "a b", "",
+             f"{' ' * 150_000}a{chr(9) * 150_000}\u3000b"]
+    for text, ids in zip(texts, ByteTokenizer(RANKS).encode_many(pa.array(texts))):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_hold_the_library_tokens_and_fill_sequences(spark):
     from tokenizers import Tokenizer
     texts = odd_texts(300) + ["word " * 500]
