@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludoscope.llm.rows import ROW, numbered
 from ludoscope.llm.shingles import shingles, whole_groups, word_hashes
 from ludoscope.operators.graph import connected_components
 from ludoscope.session import stored
@@ -281,6 +282,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, that with the least id."""
-    extra = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each near-duplicate class, that with the least id (null last)."""
+    rows = numbered(docs)
+    first = near_duplicates(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW).groupBy("class_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").drop(ROW)

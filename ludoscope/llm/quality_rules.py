@@ -18,6 +18,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludoscope.llm.rows import ROW, numbered, without
 from ludoscope.session import stored
 
 SPACE = r"\x20\x09-\x0D"
@@ -85,7 +86,7 @@ def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.size("lines").alias("n_lines"))
     return counted.select(
         "id", *[F.col(c).cast("long").alias(c) for c in COUNTS],
-        F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words").alias("base_failed"),
+        F.expr("n_words < 10 OR 100L * n_repeat_words > 20L * n_words").alias("base_failed"),
         *[F.expr(f"coalesce(try_divide({share.replace(' / ', ', ')}), 0.0)").alias(name)
           for name, share in SHARES.items()])
 
@@ -214,5 +215,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the checks or rules reject."""
-    rejected = judged(docs, labels).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    measured = stored(statistics(rows.select(F.struct("doc_id", ROW).alias("key"), "text"), "key"), "statistics")
+    rules = rules_from_labels(measured.withColumn("id", F.col("id.doc_id")), labels)
+    return without(rows, measured.where(F.col("base_failed") | first_rule(rules).isNotNull()).select(f"id.{ROW}"))

@@ -104,4 +104,4 @@ def test_leaks_are_found_and_clean_documents_kept(spark):
     got = {(r["doc_id"], r["item_id"]): r for r in leaks(docs, bench).collect()}
     assert set(got) == {(10, 0), (11, 1), (12, 2)}
     assert got[10, 0]["start_word"] == 50 and got[10, 0]["similarity"] == 1.0
-    assert {r["doc_id"] for r in without_leaks(docs, bench).collect()} == {13, 14, 15, 16, None}
+    assert {r["doc_id"] for r in without_leaks(docs, bench).collect()} == {13, 14, 15, 16}
