@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ludoscope.operators.pick import ASC, DESC, first_per_key
 from ludoscope.plans import catalog, sales
 from ludoscope.plans.titles import title_family
+from ludoscope.session import stored
 
 NUMERIC = ["critic_score", "critic_count", "user_score", "user_count", "release_year"]
 # Publisher ids are many and mostly rare; one-hot encoded they overfit the
@@ -154,8 +155,8 @@ def genre_imputation(stg: DataFrame) -> DataFrame:
     and predicted the same way.
     """
     labelled = F.coalesce(F.col("genre") != "", F.lit(False))
-    rows = stg.withColumn("_labelled", labelled).withColumn("family", title_family("game_name")) \
-        .withColumn("is_validation", labelled & F.col("game_platform_id").endswith("0"))
+    rows = stored(stg.withColumn("_labelled", labelled).withColumn("family", title_family("game_name"))
+                  .withColumn("is_validation", labelled & F.col("game_platform_id").endswith("0")), "labelled-sales")
     train = rows.where(F.col("_labelled") & ~F.col("is_validation"))
     target = rows.where(~F.col("_labelled") | F.col("is_validation"))
     held = F.col("game_platform_id").rlike("[1-4]$")
