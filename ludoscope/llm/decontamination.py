@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludoscope.llm.rows import ROW, numbered, without
+from ludoscope.llm.rows import ROW, named, without
 from ludoscope.llm.shingles import words
 from ludoscope.session import stored
 
@@ -114,5 +114,5 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold an item."""
-    rows = numbered(docs)
+    rows = named(docs)
     return without(rows, leaks(rows, items, id_col=ROW))

@@ -18,7 +18,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludoscope.llm.rows import ROW, numbered, without
+from ludoscope.llm.rows import ROW, named, without
 from ludoscope.session import stored
 
 SPACE = r"\x20\x09-\x0D"
@@ -215,7 +215,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the checks or rules reject."""
-    rows = numbered(docs)
-    measured = stored(statistics(rows.select(F.struct("doc_id", ROW).alias("key"), "text"), "key"), "statistics")
+    rows = named(docs)
+    measured = stored(statistics(rows, ROW), "statistics")
     rules = rules_from_labels(measured.withColumn("id", F.col("id.doc_id")), labels)
-    return without(rows, measured.where(F.col("base_failed") | first_rule(rules).isNotNull()).select(f"id.{ROW}"))
+    return without(rows, measured.where(F.col("base_failed") | first_rule(rules).isNotNull()).select(F.col("id").alias(ROW)))
