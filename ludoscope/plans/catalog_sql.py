@@ -68,3 +68,24 @@ UNION ALL
 SELECT id, 'platforms', CAST(i - 1 AS INTEGER), platforms[i]
 FROM g, range(1, len(platforms) + 1) t(i)
 """
+
+# Every pair of games compared by its labels, then the first ten of each game.
+SIMILAR_GAMES_SQL = f"""
+WITH games AS MATERIALIZED (SELECT * FROM ({STG_CATALOG_SQL}) s),
+labels AS MATERIALIZED (
+  SELECT DISTINCT game_id, list_name, value
+  FROM ({CHILD_TABLES_SQL}) c JOIN games ON game_id = md5(CAST(parent_id AS VARCHAR)) WHERE value IS NOT NULL),
+sizes AS (SELECT game_id, count(*) AS n FROM labels GROUP BY game_id),
+pairs AS (
+  SELECT a.game_id, b.game_id AS other, count(*) AS common
+  FROM labels a JOIN labels b ON a.list_name = b.list_name AND a.value = b.value AND a.game_id <> b.game_id
+  GROUP BY ALL),
+scored AS (
+  SELECT p.game_id, other, game_name, ratings_count, common / (x.n + y.n - common) AS similarity
+  FROM pairs p JOIN sizes x ON x.game_id = p.game_id JOIN sizes y ON y.game_id = other
+  JOIN games g ON g.game_id = other)
+SELECT game_id, CAST(row_number() OVER (PARTITION BY game_id ORDER BY similarity DESC,
+         ratings_count DESC NULLS LAST, other) AS INTEGER) AS rank,
+       other AS similar_game_id, game_name AS similar_game_name, similarity
+FROM scored QUALIFY rank <= 10
+"""

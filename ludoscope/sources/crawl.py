@@ -51,27 +51,37 @@ def _object(body: str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def fetch_run(run_id: int, send: Send) -> Iterator[tuple]:
-    """Request pages 1, 2, ... until the run ends; yield one log row per request.
+def _records(content: dict | None) -> int:
+    results = (content or {}).get("results")
+    return len(results) if isinstance(results, list) else 0
+
+
+def ends_run(page: int, body: str | None) -> bool:
+    """Whether no page follows the one that was read."""
+    content = _object(body) or {}
+    return page >= MAX_PAGES or _records(content) == 0 or not content.get("next")
+
+
+def fetch_run(run_id: int, send: Send, first: int = 1, pages: int = MAX_PAGES) -> Iterator[tuple]:
+    """Request ``pages`` pages from ``first`` on, or until the run ends; yield one log row per request.
 
     Too many requests (429), server errors and bodies that are no JSON object are
     tried again, up to ``MAX_ATTEMPTS`` times a page; other errors end the run.
     ``outcome`` is 'read', 'again' or 'failed'.
     """
-    for page in range(1, MAX_PAGES + 1):
+    for page in range(first, min(MAX_PAGES, first + pages - 1) + 1):
         query = urllib.parse.urlencode({"page": page, "page_size": PAGE_SIZE, "ordering": ORDERING})
         for attempt in range(1, MAX_ATTEMPTS + 1):
             status, body = send(page, query)
             content = _object(body) if status == 200 else None
-            results = (content or {}).get("results")
-            records = len(results) if isinstance(results, list) else 0
+            records = _records(content)
             passing = status in (200, 429) or status >= 500
             outcome = "read" if content is not None else \
                 "again" if passing and attempt < MAX_ATTEMPTS else "failed"
             yield run_id, page, attempt, query, status, records, outcome, body
             if outcome != "again":
                 break
-        if outcome == "failed" or records == 0 or not content.get("next"):
+        if outcome == "failed" or ends_run(page, body):
             return
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ludoscope.plans import (catalog, catalog_jobs, catalog_sql, history, history_sql, matching, matching_sql,
-                             reports, reports_sql, sales, sales_sql)
+                             reports, reports_sql, sales, sales_sql, similar)
 from tests.conftest import data_dir, duckdb_rows, normalise, odd_dir
 
 RAW = ["sales_rows", "platform_lookup", "game_records", "api_pages"]
@@ -30,6 +30,7 @@ CASES = {
     "stg_catalog": (catalog.stg_catalog, catalog_sql.STG_CATALOG_SQL),
     "fct_catalog": (catalog.fct_catalog, catalog_sql.FCT_CATALOG_SQL),
     "child_tables": (catalog.child_tables, catalog_sql.CHILD_TABLES_SQL),
+    "similar_games": (similar.similar_catalog_games, catalog_sql.SIMILAR_GAMES_SQL),
     "load_metrics": (history.load_metrics_query, catalog_sql.LOAD_METRICS_SQL),
     "fct_enriched": (matching.fct_enriched, matching_sql.FCT_ENRICHED_SQL),
     "match_coverage": (matching.match_coverage_query, matching_sql.MATCH_COVERAGE_SQL),
