@@ -73,7 +73,8 @@ def similar_games(games: DataFrame, shown: int = SHOWN, longest: int = LONGEST)
     columns = ["labels", "common", "others", "game_id", "game_name", "ratings_count"]
     similarity = F.col("common") / (F.size("labels") + F.col("others") - F.col("common"))
     # A game that was found under several subsets counts with the labels that it really shares.
-    found = near.select(*columns).unionByName(far.select(*columns)) \
+    # One shuffle by label list serves both the grouping and the ranking.
+    found = near.select(*columns).unionByName(far.select(*columns)).repartition("labels") \
         .groupBy("labels", "game_id", "game_name", "ratings_count").agg(F.max(similarity).alias("similarity"))
     ranked = _top(found, "labels", [F.col("similarity").desc()], keep).groupBy("labels").agg(
         F.array_sort(F.collect_list(F.struct("place", "game_id", "game_name", "similarity"))).alias("like"))
