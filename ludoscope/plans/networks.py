@@ -3,26 +3,21 @@
 ``studio_components`` links publishers and developers that released a game
 together. ``platform_title_rank`` ranks platforms by PageRank in the graph
 whose edge weight is the number of titles two platforms share.
-
-The title-sharing weights are counted without listing platform pairs per
-title: each title's platforms become one indicator vector (a pivot over
-the platform codes), and joining it back to every (title, platform) row and
-summing by platform gives the whole co-occurrence matrix in one aggregation.
-The graph has one node per platform code, so its matrix is small; the
-PageRank fixed point is then solved exactly as a linear system.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludoscope.operators.graph import connected_components
 from ludoscope.plans import sales
-from ludoscope.session import checkpoint_root
+from ludoscope.session import checkpoint_root, stored
 
 DAMPING = 0.85
+#: Ranks are settled when no score moves by more than this.
+TOLERANCE = 1e-10
+STEPS_PER_JOB = 4
 
 
 def studio_components(stg: DataFrame) -> DataFrame:
@@ -41,49 +36,54 @@ def studio_components(stg: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("studio"), "component", "size")
 
 
-def title_cooccurrence(fct: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Platform codes and the matrix of distinct titles shared by each pair."""
-    spark = fct.sparkSession
-    incidence = fct.select("game_name", "platform_code").distinct().cache()
-    codes = sorted(r["platform_code"] for r in
-                   incidence.select("platform_code").distinct().collect())
-    n = len(codes)
-    index = spark.createDataFrame(list(enumerate(codes)), "idx int, platform_code string")
-    indexed = incidence.join(index, "platform_code").select("game_name", "idx")
-    # One 0/1 vector per title over the platform indices.
-    members = indexed.groupBy("game_name").agg(F.collect_set("idx").alias("_on"))
-    vectors = members.select("game_name", F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.when(F.array_contains("_on", i), 1).otherwise(0)).alias("vec"))
-    counts = indexed.join(vectors, "game_name").groupBy("idx") \
-        .agg(*[F.sum(F.col("vec")[i]).alias(f"c{i}") for i in range(n)])
-    w = np.zeros((n, n))
-    for row in counts.collect():
-        w[row["idx"]] = [row[f"c{i}"] for i in range(n)]
-    incidence.unpersist()
-    np.fill_diagonal(w, 0.0)
-    return codes, w
-
-
-def pagerank(w: np.ndarray, damping: float = DAMPING) -> np.ndarray:
-    """Exact PageRank of a weighted graph; dangling nodes spread evenly."""
-    n = w.shape[0]
-    out = w.sum(axis=1)
-    trans = np.where(out[:, None] > 0, w / np.where(out[:, None] > 0, out[:, None], 1.0), 1.0 / n)
-    # score = (1 - d)/n + d * trans^T score, and the scores sum to one.
-    a = np.eye(n) - damping * trans.T
-    score = np.linalg.solve(a, np.full(n, (1.0 - damping) / n))
-    return score / score.sum()
-
-
-def platform_title_rank(spark: SparkSession, fct: DataFrame) -> DataFrame:
-    codes, w = title_cooccurrence(fct)
-    if not codes:
-        return spark.createDataFrame([], "platform_code string, score double, rank int")
-    score = pagerank(w)
-    order = sorted(range(len(codes)), key=lambda i: (-score[i], codes[i]))
-    rows = [(codes[i], float(score[i]), r + 1) for r, i in enumerate(order)]
-    return spark.createDataFrame(rows, "platform_code string, score double, rank int")
+def shared_titles(fct: DataFrame) -> DataFrame:
+    """Pairs of platforms (src, dst) with the number of titles that both have.
+
+    A title has at most one entry per platform, and pairs are counted before they are shuffled.
+    """
+    platforms = fct.groupBy("game_name").agg(F.collect_set("platform_code").alias("codes"))
+    return platforms.select(F.explode("codes").alias("src"), "codes") \
+        .select("src", F.explode("codes").alias("dst")).where(F.col("src") != F.col("dst")) \
+        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """PageRank of every ``node`` over symmetric weighted edges (src, dst, weight).
+
+    A node without edges spreads its score over all nodes. As that only scales the
+    scores of the others, it is left out of the steps and made up for when the scores are
+    brought to a sum of one. Only the greatest change of a step reaches the driver.
+    """
+    out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    links = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")),
+                   "rank-links")
+    # Linked nodes start with the sum that they keep, so the steps only even it out.
+    ranks = stored(nodes.join(out.select(F.col("src").alias("node")), "node", "left_semi")
+                   .withColumn("score", F.lit(1 / (1 - damping)))
+                   .unionByName(nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti")
+                                .withColumn("score", F.lit(1.0))), "ranks")
+    moved = 1.0
+    while moved > TOLERANCE:
+        after = ranks.withColumn("before", F.col("score"))
+        for _ in range(STEPS_PER_JOB):
+            given = links.join(after.select(F.col("node").alias("src"), "score"), "src") \
+                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("score")).alias("given"))
+            after = after.join(given, "node", "left").select(
+                "node", (1 + damping * F.coalesce("given", F.lit(0.0))).alias("score"), "before")
+        after = stored(after, "ranks")
+        moved = after.agg(F.max(F.abs(F.col("score") / F.col("before") - 1))).first()[0] or 0.0
+        ranks = after.drop("before")
+    total = ranks.agg(F.sum("score").alias("total"))
+    return ranks.join(F.broadcast(total)).select("node", (F.col("score") / F.col("total")).alias("score"))
+
+
+def platform_title_rank(fct: DataFrame) -> DataFrame:
+    """Platforms ranked by PageRank over shared titles; ties in the order of their codes."""
+    on = stored(fct.select("game_name", "platform_code").distinct(), "titles-by-platform")
+    scores = pagerank(on.select(F.col("platform_code").alias("node")).distinct(), shared_titles(on))
+    # One row per platform is left, so one task can number them.
+    return scores.select(F.col("node").alias("platform_code"), "score", F.row_number().over(
+        Window.orderBy(F.round("score", 10).desc(), "node")).alias("rank"))
 
 
 # ---- query entry points over a folder of raw tables -------------------------
@@ -93,4 +93,4 @@ def studio_components_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def platform_title_rank_query(spark: SparkSession, root: str) -> DataFrame:
-    return platform_title_rank(spark, sales.fct_sales(spark, root))
+    return platform_title_rank(sales.fct_sales(spark, root))

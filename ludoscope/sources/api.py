@@ -9,10 +9,8 @@ not exceptions, so the serial cut-off rules can be replayed afterwards
 with ``sources.pages``. The API key is passed as an option and never
 appears in the rows.
 
-Option ``transport`` chooses how a page is fetched: ``http`` (default)
-calls the service; ``replay`` answers from landed responses in the
-Parquet table at ``replay_path`` (the counted response of each run and
-page, 404 when none landed), which re-runs a crawl from what was stored.
+``replay_fetch`` answers the same requests from landed responses, as a join, so that a
+crawl can be repeated from what was stored.
 """
 
 from __future__ import annotations
@@ -24,8 +22,12 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ludoscope.operators.pick import last_per_key
+from ludoscope.sources import tables
+
 PAGE_SIZE = 40
 ORDERING = "-rating"
 MAX_PAGES = 250
@@ -56,9 +58,6 @@ class CatalogApiReader(DataSourceReader):
                 for run in self.runs for lo in range(self.first, self.last + 1, size)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        if self.options.get("transport", "http") == "replay":
-            yield from _replay(self.options["replay_path"], partition)
-            return
         for page in range(partition.first, partition.last + 1):
             yield _fetch(self.options, partition.run_id, page)
 
@@ -80,29 +79,6 @@ def _fetch(options: dict, run_id: int, page: int) -> tuple:
         return run_id, page, at, 0, json.dumps({"error": str(e)})
 
 
-def _replay(path: str, part: PageRange) -> Iterator[tuple]:
-    """Serve a page range from landed responses: the counted one per page."""
-    import pyarrow.parquet as pq
-    table = pq.read_table(path, columns=["fetch_id", "run_id", "page", "requested_at",
-                                         "status", "body"],
-                          filters=[("run_id", "=", part.run_id), ("page", ">=", part.first),
-                                   ("page", "<=", part.last)])
-    best: dict[int, dict] = {}
-    for row in table.to_pylist():
-        cur = best.get(row["page"])
-        if cur is None or (row["requested_at"], row["fetch_id"]) > (cur["requested_at"], cur["fetch_id"]):
-            best[row["page"]] = row
-    for page in range(part.first, part.last + 1):
-        row = best.get(page)
-        if row is None:
-            yield part.run_id, page, None, 404, None
-        else:
-            at = row["requested_at"]
-            if at is not None and at.tzinfo is None:   # stored instants are UTC
-                at = at.replace(tzinfo=dt.timezone.utc)
-            yield part.run_id, page, at, row["status"], row["body"]
-
-
 class CatalogApiDataSource(DataSource):
     """``catalog_api``: one row per requested page of the catalogue endpoint."""
 
@@ -144,13 +120,16 @@ def fetch_pages(spark, url: str | None = None, key: str | None = None, run_id: i
     return reader.load()
 
 
-def replay_fetch(spark, root: str, partitions: int = 8):
-    """Re-run every landed paging run's requests against its landed responses."""
-    from ludoscope.sources import tables
-    path = tables.table_path(root, tables.API_PAGES)
-    runs = [r["run_id"] for r in spark.read.parquet(path).select("run_id").distinct()
-            .orderBy("run_id").collect()]
-    register(spark)
-    return spark.read.format("catalog_api").option("transport", "replay") \
-        .option("replay_path", path).option("run_ids", ",".join(str(r) for r in runs)) \
-        .option("partitions", partitions).load()
+def replay_fetch(spark, root: str, last_page: int = MAX_PAGES):
+    """Pages 1 to ``last_page`` of every landed run as the service last answered them.
+
+    A page that never landed has status 404 and no body.
+    """
+    landed = tables.api_pages(spark, root)
+    answers = last_per_key(landed, {"run_id": "run_id", "page": "page"},
+                           [F.col("requested_at"), F.col("fetch_id")], ["requested_at", "fetch_id", "status", "body"])
+    asked = landed.select("run_id").distinct() \
+        .select("run_id", F.explode(F.sequence(F.lit(1), F.lit(last_page))).alias("page"))
+    return asked.join(answers, ["run_id", "page"], "left").select(
+        "run_id", "page", "requested_at",
+        F.when(F.col("fetch_id").isNull(), 404).otherwise(F.col("status")).alias("status"), "body")

@@ -65,28 +65,30 @@ def test_studio_components_equal_union_find(spark):
     assert got == want
 
 
-def test_pagerank_matches_power_iteration():
-    w = np.array([[0, 2, 1, 0], [2, 0, 0, 0], [1, 0, 0, 0], [0, 0, 0, 0]], dtype=float)
-    n = len(w)
-    s = np.full(n, 1 / n)
-    for _ in range(500):
-        nxt = np.full(n, 0.15 / n)
-        for u in range(n):
-            if w[u].sum() == 0:
-                nxt += 0.85 * s[u] / n
-            else:
-                nxt += 0.85 * s[u] * w[u] / w[u].sum()
-        s = nxt
-    assert np.allclose(networks.pagerank(w), s, atol=1e-12)
+def test_pagerank_solves_its_equation(spark):
+    # Two groups of linked nodes and two nodes without links.
+    weights = {("a", "b"): 3, ("a", "c"): 1, ("b", "c"): 2, ("d", "e"): 5}
+    names = list("abcdefg")
+    w = np.zeros((7, 7))
+    for (x, y), n in weights.items():
+        w[names.index(x), names.index(y)] = w[names.index(y), names.index(x)] = n
+    out = w.sum(axis=1, keepdims=True)
+    steps = np.where(out > 0, w / np.where(out > 0, out, 1), 1 / 7)
+    want = np.linalg.solve(np.eye(7) - 0.85 * steps.T, np.full(7, 0.15 / 7))
+    edges = spark.createDataFrame([(x, y, n) for (a, b), n in weights.items() for x, y in ((a, b), (b, a))],
+                                  "src string, dst string, weight bigint")
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    got = {r["node"]: r["score"] for r in networks.pagerank(nodes, edges).collect()}
+    assert np.allclose([got[n] for n in names], want, atol=1e-9)
 
 
 def test_platform_rank_uses_shared_title_counts(spark):
     rows = [("A", "P1"), ("A", "P2"), ("B", "P1"), ("B", "P2"), ("B", "P3"), ("C", "P4")]
     fct = spark.createDataFrame(rows, "game_name string, platform_code string")
-    codes, w = networks.title_cooccurrence(fct)
-    assert codes == ["P1", "P2", "P3", "P4"]
-    assert w.tolist() == [[0, 2, 1, 0], [2, 0, 1, 0], [1, 1, 0, 0], [0, 0, 0, 0]]
-    ranked = networks.platform_title_rank(spark, fct).collect()
+    weights = {(r["src"], r["dst"]): r["weight"] for r in networks.shared_titles(fct).collect()}
+    assert weights == {("P1", "P2"): 2, ("P2", "P1"): 2, ("P1", "P3"): 1, ("P3", "P1"): 1,
+                       ("P2", "P3"): 1, ("P3", "P2"): 1}
+    ranked = networks.platform_title_rank(fct).collect()
     assert math.isclose(sum(r["score"] for r in ranked), 1.0)
     assert [r["platform_code"] for r in ranked][:2] == ["P1", "P2"]
 

@@ -51,7 +51,7 @@ def test_csv_missing_header_fails(spark, tmp_path):
         read_sales_csv(spark, str(path))
 
 
-def test_api_source_replays_landed_pages_in_ranges(spark, tmp_path):
+def test_landed_pages_answer_the_same_requests(spark, tmp_path):
     t0 = dt.datetime(2024, 1, 1)
     bodies = {p: json.dumps({"next": None if p == 3 else "x",
                              "results": [{"id": p, "name": f"G{p}"}]}) for p in (1, 2, 3)}
@@ -60,8 +60,7 @@ def test_api_source_replays_landed_pages_in_ranges(spark, tmp_path):
     spark.createDataFrame(landed, "fetch_id bigint, run_id bigint, page int, requested_at timestamp, "
                                   "status int, body string") \
         .write.parquet(str(tmp_path / "api_pages.parquet"))
-    fetched = api.replay_fetch(spark, str(tmp_path), partitions=4)
-    assert fetched.rdd.getNumPartitions() == 4
+    fetched = api.replay_fetch(spark, str(tmp_path))
     rows = {r["page"]: r for r in fetched.collect()}
     assert len(rows) == api.MAX_PAGES
     assert rows[2]["status"] == 200 and rows[4]["status"] == 404
@@ -94,3 +93,19 @@ def test_api_fetch_sends_the_page_request_and_keeps_errors(monkeypatch):
     assert parse_qs(urlsplit(asked[0][0]).query) == {
         "page": ["1"], "page_size": ["40"], "ordering": ["-rating"], "key": ["made-up"]}
     assert asked[0][1] == float(api.TIMEOUT_SECONDS)
+
+
+def test_api_source_splits_runs_into_page_ranges():
+    ranges = api.CatalogApiReader({"run_ids": "7,8", "last_page": "10", "partitions": "4"}).partitions()
+    assert [(r.run_id, r.first, r.last) for r in ranges] == [(7, 1, 5), (7, 6, 10), (8, 1, 5), (8, 6, 10)]
+
+
+def test_api_source_reads_through_spark(spark, tmp_path):
+    # Files stand in for the service: each is named like the end of its request.
+    for page in (1, 2, 3):
+        (tmp_path / f"games?page={page}&page_size=40&ordering=-rating").write_text(f"page {page}")
+    fetched = api.fetch_pages(spark, url=f"file://{tmp_path}/games", run_id=7, last_page=4, partitions=2)
+    assert fetched.rdd.getNumPartitions() == 2
+    rows = {r["page"]: r for r in fetched.collect()}
+    assert [rows[p]["body"] for p in (1, 2, 3)] == ["page 1", "page 2", "page 3"]
+    assert rows[4]["status"] == 0 and rows[4]["run_id"] == 7
