@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from ludoscope.llm.positions import blocks_of, let, part, starts
+
 START, STOP = "<|im_start|>", "<|im_end|>\n"
 TURNS = "array<struct<role:string,text:string>>"
 
@@ -100,22 +102,20 @@ def format_chats(df: DataFrame, learn_from: str = "assistant") -> DataFrame:
     the texts of ``learn_from``. Both are null for rows of an unknown layout. Columns
     of ``df`` with these two names are replaced.
     """
-    nothing = F.expr("named_struct('text', '', 'at', 0, 'spans', "
-                     "cast(array() AS array<struct<start:int,length:int>>))")
-
-    def add(done: Column, turn: Column) -> Column:
-        head = F.concat(F.lit(START), _role(turn["role"]), F.lit("\n"))
-        text = escape(turn["text"])
-        start = done["at"] + F.length(head)
+    def write(turn: Column) -> Column:
+        return F.struct(F.concat(F.lit(START), _role(turn["role"]), F.lit("\n")).alias("head"),
+                        escape(turn["text"]).alias("text"), (turn["role"] == learn_from).alias("learn"))
+
+    def join(turns: Column) -> Column:
+        length = F.transform(turns, lambda t: F.length(t["head"]) + F.length(t["text"]) + len(STOP))
+        spans = let(starts(length), lambda at: F.transform(turns, lambda t, i: F.when(t["learn"], F.struct(
+            (F.get(at, i) + F.length(t["head"])).alias("start"), F.length(t["text"]).alias("length")))))
         return F.struct(
-            F.concat(done["text"], head, text, F.lit(STOP)).alias("text"),
-            (start + F.length(text) + len(STOP)).alias("at"),
-            F.when(turn["role"] == learn_from, F.array_append(done["spans"], F.struct(
-                start.alias("start"), F.length(text).alias("length")))).otherwise(done["spans"]).alias("spans"))
+            F.array_join(F.transform(turns, lambda t: F.concat(t["head"], t["text"], F.lit(STOP))), "").alias("text"),
+            F.filter(spans, lambda s: s.isNotNull()).alias("spans"))
 
-    done = F.aggregate(canonical_turns(df), nothing, add)
-    return df.withColumn("_done", done).withColumn("formatted", F.col("_done.text")) \
-        .withColumn("loss_spans", F.col("_done.spans")).drop("_done")
+    return df.withColumn("formatted", let(F.transform(canonical_turns(df), write), join)) \
+        .withColumns({"loss_spans": F.col("formatted.spans"), "formatted": F.col("formatted.text")})
 
 
 def read_chats(formatted: Column) -> Column:
@@ -140,8 +140,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     chats = chats.withColumn("turns", F.transform("turns", lambda t: F.struct(
         F.coalesce(t["role"], F.lit("")).alias("role"), t["text"].alias("text"))))
     written = format_chats(chats).select("conv_id", "formatted", "loss_spans")
-    learned = F.array_join(F.transform("loss_spans", lambda s: unescape(
-        F.substring(F.col("formatted"), s["start"] + 1, s["length"]))), "")
+    learned = let(blocks_of(F.col("formatted")), lambda blocks: F.array_join(F.transform(
+        "loss_spans", lambda s: unescape(part(blocks, s["start"], s["length"]))), ""))
     read = written.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
                           read_chats(F.col("formatted")).alias("turns"), learned.alias("learned"))
     said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
