@@ -30,3 +30,17 @@ SELECT release_year, count(*) AS rows, count(*) FILTER (WHERE matched) AS matche
        CAST(sum(CAST(global_sales AS DECIMAL(20,6))) FILTER (WHERE matched) AS DOUBLE) AS matched_sales
 FROM f GROUP BY release_year
 """
+
+TITLE_COVERAGE_SQL = f"""
+WITH sold AS MATERIALIZED (SELECT *, {title_key('game_name')} AS title FROM ({FCT_SALES_SQL}) s),
+games AS MATERIALIZED (SELECT {title_key('game_name')} AS title, release_year FROM ({FCT_CATALOG_SQL}) c),
+conflicts AS (
+  SELECT platform_code, count(*) AS n FROM sold JOIN games USING (title)
+  WHERE sold.release_year <> games.release_year GROUP BY platform_code)
+SELECT platform_code, count(*) AS sales_rows,
+       count(*) FILTER (title IN (SELECT title FROM games)) AS matched_rows,
+       coalesce(any_value(n), 0) AS year_conflicts,
+       round(sum(global_sales), 2) AS sales,
+       coalesce(round(sum(global_sales) FILTER (title IN (SELECT title FROM games)), 2), 0) AS matched_sales
+FROM sold LEFT JOIN conflicts USING (platform_code) GROUP BY platform_code
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ludoscope.plans import (catalog, catalog_jobs, catalog_sql, history, history_sql, matching, matching_sql,
-                             reports, reports_sql, sales, sales_sql, similar)
+                             reports, reports_sql, sales, sales_sql, similar, title_coverage)
 from tests.conftest import data_dir, duckdb_rows, normalise, odd_dir
 
 RAW = ["sales_rows", "platform_lookup", "game_records", "api_pages"]
@@ -33,6 +33,7 @@ CASES = {
     "similar_games": (similar.similar_catalog_games, catalog_sql.SIMILAR_GAMES_SQL),
     "load_metrics": (history.load_metrics_query, catalog_sql.LOAD_METRICS_SQL),
     "fct_enriched": (matching.fct_enriched, matching_sql.FCT_ENRICHED_SQL),
+    "title_coverage": (title_coverage.title_coverage_by_platform, matching_sql.TITLE_COVERAGE_SQL),
     "match_coverage": (matching.match_coverage_query, matching_sql.MATCH_COVERAGE_SQL),
     "report_genre_trends": (reports.report_genre_trends, reports_sql.REPORT_GENRE_TRENDS_SQL),
     "report_regional_preferences": (reports.report_regional_preferences,
