@@ -9,8 +9,8 @@ training mean and get a "was missing" flag, categorical ones get their own
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (Imputer, OneHotEncoder, StandardScaler,
                                 StringIndexer, VectorAssembler)
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ludoscope.operators.pick import ASC, DESC, first_per_key
 from ludoscope.plans import catalog, sales
 from ludoscope.plans.titles import title_family
-from ludoscope.session import stored
+from ludoscope.session import fresh_dir, stored
 
 NUMERIC = ["critic_score", "critic_count", "user_score", "user_count", "release_year"]
 # Publisher ids are many and mostly rare; one-hot encoded they overfit the
@@ -78,7 +78,11 @@ def hit_prediction(fct: DataFrame) -> DataFrame:
                            elasticNetParam=0.0, maxIter=50, standardization=True)]) \
         .fit(train.withColumn("hit", label))
     cached.unpersist()
-    scored = model.transform(test)
+    # A model fresh from training holds its session, which can't always be sent to
+    # executors. One that was saved and loaded holds its coefficients only.
+    path = fresh_dir(fct.sparkSession, "hit-model")
+    model.stages[-1].save(path)
+    scored = PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(path)]).transform(test)
     p = vector_to_array("probability")[1]
     return scored.select("game_name", "platform_code", p.alias("probability"),
                          (p >= 0.5).alias("predicted"))

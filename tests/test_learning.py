@@ -6,6 +6,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ludoscope.plans import learning, sales
@@ -38,6 +39,15 @@ def test_models_beat_their_baselines(spark):
     assert rmse <= ((mean_y - truth) ** 2).mean() ** 0.5
 
 
+def test_hits_are_predicted_in_a_session_that_observed_a_table(spark):
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    fct = spark.createDataFrame(
+        [(f"Game {n}", "PC", "a" if n % 2 else None, 2000 + n, 50.0 + n, 10.0, 7.5, 20.0, float(n % 3)) for n in range(17)],
+        "game_name string, platform_code string, genre_id string, release_year int, critic_score double, "
+        "critic_count double, user_score double, user_count double, global_sales double")
+    assert {r["game_name"] for r in learning.hit_prediction(fct).collect()} == {"Game 14", "Game 15", "Game 16"}
+
+
 def test_genre_imputation_predicts_seen_genres(spark):
     stg = sales.stg_all_sales(spark, data_dir("sf0.01"))
     out = learning.genre_imputation(stg)
