@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ludoscope.operators.incremental import incremental_upsert
 from ludoscope.operators.upsert import upsert
 from ludoscope.plans import catalog, catalog_jobs, catalog_update, history
+from ludoscope.sinks.store import TableStore
 from ludoscope.sources import tables
 from tests.conftest import data_dir, normalise, odd_dir
 
@@ -153,6 +155,23 @@ def test_restart_after_stop_equals_merge(spark, tmp_path):
     assert normalise(again.collect()) == normalise(final.collect())
 
 
+def test_applying_a_load_does_not_write_the_other_games_again(spark, tmp_path):
+    recs = records(spark, [(n, n, n, 1, 0, "2023-01-01T00:00:00Z", {}) for n in range(1, 13)])
+    final = catalog_jobs.apply_loads_resumably(spark, recs, f"file://{tmp_path}/store")
+    assert final.count() == 12
+    written = [pq.read_table(f) for f in tmp_path.rglob("*.parquet")]
+    assert sum(t.num_rows for t in written if "slug" in t.column_names) <= 2 * 12
+
+
+def test_applied_loads_are_durable_before_the_job_ends(spark, tmp_path):
+    recs = records(spark, [(1, n, n, 1, 0, "2023-01-01T00:00:00Z", {}) for n in range(1, 6)])
+    for stop, load in ((3, 2), (2, 3)):
+        with pytest.raises(InterruptedError):
+            catalog_jobs.apply_loads_resumably(spark, recs, f"file://{tmp_path}/store", stop_after_write=stop)
+        store = TableStore(spark, f"file://{tmp_path}/store")
+        assert [r["load_id"] for r in catalog_jobs.applied_games(store).collect()] == [load]
+
+
 def test_as_of_and_history(spark):
     recs = records(spark, [
         (1, 1, 0, 1, 0, "2023-01-01T00:00:00Z", {"rating": 3.0}),
