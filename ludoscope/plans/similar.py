@@ -43,7 +43,7 @@ def _top(rows: DataFrame, key: str, first: list[Column], keep: int) -> DataFrame
 def _overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of label lists (labels, other) with the number of labels in common."""
     return left.select("labels", F.explode("labels").alias("label")) \
-        .join(right.select(F.col("labels").alias("other"), F.explode("labels").alias("label")), "label") \
+        .join(right.select(F.col("labels").alias("other"), F.explode("labels").alias("label")).hint("merge"), "label") \
         .groupBy("labels", "other").agg(F.count(F.lit(1)).alias("common"))
 
 
@@ -65,9 +65,11 @@ def similar_games(games: DataFrame, shown: int = SHOWN, longest: int = LONGEST)
                                      "game_id", "game_name", "ratings_count")
     index = stored(_top(under, "shared", [F.col("others")], keep).drop("place"), "games-by-subset")
 
+    # The planner knows the size of the lists, not that of all their subsets, and would send
+    # these through the driver to every executor. So the joins on them ask for a shuffle.
     lists = best.select("labels").distinct()
     near = lists.where(short).select("labels", F.explode(_subsets("labels")).alias("shared")) \
-        .join(index, "shared").withColumn("common", F.size("shared"))
+        .join(index.hint("merge"), "shared").withColumn("common", F.size("shared"))
     far = _overlaps(lists.where(~short), lists).unionByName(_overlaps(lists.where(short), lists.where(~short))) \
         .join(best.withColumnRenamed("labels", "other"), "other").withColumn("others", F.size("other"))
     columns = ["labels", "common", "others", "game_id", "game_name", "ratings_count"]

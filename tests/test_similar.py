@@ -39,3 +39,11 @@ def test_equals_comparing_all_pairs_with_long_lists_too(spark):
 
 def test_no_games(spark):
     assert similar_games(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_subsets_of_labels_are_not_broadcast(spark, capsys):
+    games = spark.createDataFrame([("1", "One", 3, ["Action"], ["PC"]), ("2", "Two", 4, ["Action"], ["Web"])], SCHEMA)
+    similar_games(games).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert not [line for line in joins if "Broadcast" in line and ("shared#" in line or "label#" in line)]
+    assert [line for line in joins if "SortMergeJoin [shared#" in line]
