@@ -9,7 +9,9 @@ same word for word, names also cover most of the passage's own words beside its
 whoever has such a name holds nearly the whole passage, not just a common line of it.
 
 A name leads to the least document that has it, so a passage in a thousand documents
-gives about a thousand comparisons and not a million. Names are matched within each batch of
+gives about a thousand comparisons and not a million. That document may hold a little less
+than the passage, so stretches that reach beyond what two texts share are matched once more
+by all their words. Names are matched within each batch of
 documents first and only their first bearers are shuffled, once. At last both texts are aligned where
 their names stand and the exact passage is reported.
 """
@@ -210,13 +212,20 @@ def common_passages(a: np.ndarray, b: np.ndarray, spots: list[tuple[int, int]],
                     similarity: float) -> list[tuple[int, int, int]]:
     """(first and last shingle in ``a``, first in ``b``) of their common passages.
 
-    ``spots`` are shifts between the texts and blocks of ``a`` where they hold. Equal runs with
-    short gaps between them are chained, and the longest parts of a chain count in which
-    both texts are alike.
+    ``spots`` are shifts between the texts and blocks of ``a`` where they hold.
+    """
+    return _passages(_equal_runs(a, b, spots), width, similarity)
+
+
+def _passages(equal: list[tuple[int, int, int]], width: int, similarity: float) -> list[tuple[int, int, int]]:
+    """The passages that two texts' equal runs make up.
+
+    Runs with short gaps between them are chained, and the longest parts of a chain count in
+    which both texts are alike.
     """
     chains: list[list[tuple[int, int, int]]] = []
     live: list[list[tuple[int, int, int]]] = []
-    for run in _equal_runs(a, b, spots):
+    for run in equal:
         live = [c for c in live if c[-1][1] + GAP + 1 >= run[0]]
         for chain in live:
             if run[1] > chain[-1][1] and 0 <= run[0] + run[2] - chain[-1][1] - chain[-1][2] - 1 + GAP <= 2 * GAP:
@@ -247,27 +256,58 @@ def common_passages(a: np.ndarray, b: np.ndarray, spots: list[tuple[int, int]],
     return whole
 
 
+def _beyond(runs: list[tuple[int, int, int]], width: int, size: int, side: int) -> np.ndarray:
+    """Starts of stretches that hold most of an equal run's words and others beside it.
+
+    ``size`` is the text's number of shingles; ``side`` is 0 for the first text and 1 for the second.
+    """
+    edge = max(1, width // LEFT_OUT)
+    starts = {s + side * shift for first, last, shift in runs if last - first + 1 >= width - edge
+              for s in (*range(first - edge, first), *range(max(first, last - width + 2), last - width + edge + 2))}
+    return np.array(sorted(s for s in starts if 0 <= s <= size - width), np.int64)
+
+
+def _stretch_names(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A name for each stretch of ``width`` shingles that tells all of them."""
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    powers = np.cumprod(np.full(width, ODD))
+    return mix((values[starts[:, None] + np.arange(width)] * powers).sum(axis=1, dtype=np.uint64)).view(np.int64)
+
+
 def _compare(width: int, similarity: float):
+    """Passages of each pair of texts; rows with a name are stretches to be matched by all their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task", 2_000):
             values, ends = shingles(table["words"].combine_chunks())
             task, is_source = table["task"].to_numpy(), table["spots"].is_null().to_numpy()
             row, start, words, source, source_start = [], [], [], [], []
+            name, named, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             at: dict[tuple, list[int]] = {}
             for s in np.flatnonzero(is_source).tolist():
                 at.setdefault((task[s], table["id"][s]), []).append(s)
             for k in np.flatnonzero(~is_source).tolist():
                 spots = [(p["shift"], p["block"]) for p in table["spots"][k].as_py()]
                 for s in at[task[k], table["source_id"][k]]:
-                    for first, last, there in common_passages(
-                            values[ends[k]:ends[k + 1]], values[ends[s]:ends[s + 1]], spots, width, similarity):
+                    a, b = values[ends[k]:ends[k + 1]], values[ends[s]:ends[s + 1]]
+                    runs = _equal_runs(a, b, spots)
+                    for text, of, side in ((a, k, 0), (b, s, 1)):
+                        starts = _beyond(runs, width, len(text), side)
+                        name.append(_stretch_names(text, starts, width))
+                        named.append(np.full(len(starts), of)), place.append(starts)
+                    for first, last, there in _passages(runs, width, similarity):
                         row.append(k), source.append(s), start.append(first)
                         words.append(last - first + SIZE), source_start.append(there)
             ids = table["id"].combine_chunks()
+            columns = ["id", "start_word", "n_words", "source_id", "source_start_word", "name"]
+            none = pa.nulls(len(row), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), pa.array(words, pa.int64()),
-                 ids.take(pa.array(source, pa.int64())), pa.array(source_start, pa.int64())],
-                ["id", "start_word", "n_words", "source_id", "source_start_word"])
+                 ids.take(pa.array(source, pa.int64())), pa.array(source_start, pa.int64()), none], columns)
+            name, named, place = map(np.concatenate, (name, named, place))
+            none = pa.nulls(len(name), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(named)), pa.array(place), none, ids.take(none), none, pa.array(name)], columns)
     return run
 
 
@@ -293,17 +333,35 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     pairs = stored(links.where("id != source_id").groupBy("id", "source_id")
                    .agg(F.collect_set(F.struct("shift", "block")).alias("spots")), "pairs")
 
+    found = stored(_compared(named, pairs, width, similarity), "passages")
+
+    # Texts that hold a whole stretch are linked to the first of them, where they weren't compared yet.
+    stretches = found.where("name IS NOT NULL").select("name", "id", F.col("start_word").alias("at"))
+    first = stretches.groupBy("name").agg(F.min(F.struct("id", "at")).alias("first"))
+    links = stretches.join(first, "name").where("id != first.id").select(
+        "id", F.col("first.id").alias("source_id"),
+        F.struct((F.col("first.at") - F.col("at")).alias("shift"),
+                 F.floor(F.col("at") / BLOCK).alias("block")).alias("spot"))
+    more = links.join(pairs, ["id", "source_id"], "left") \
+        .where(~F.coalesce(F.array_contains("spots", F.col("spot")), F.lit(False))) \
+        .groupBy("id", "source_id").agg(F.collect_set("spot").alias("spots"))
+    return found.unionByName(_compared(named, stored(more, "more-pairs"), width, similarity)) \
+        .where("name IS NULL").drop("name").withColumnRenamed("id", id_col)
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """What ``_compare`` finds in ``pairs`` (id, source_id, spots) of ``texts`` (id, text)."""
     parts = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / PER_TASK).alias("parts"))
     dealt = pairs.join(parts, "source_id").withColumn(
         "task", F.xxhash64("source_id", F.pmod(F.xxhash64("id"), "parts"))).drop("parts")
     sources = dealt.select(F.col("source_id").alias("id"), "task").distinct()
     rows = dealt.unionByName(sources, allowMissingColumns=True)
-    return named.join(rows, "id").repartition("task").sortWithinPartitions("task") \
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.join(rows, "id").repartition("task").sortWithinPartitions("task") \
         .select("task", "id", "source_id", "spots", word_hashes(F.col("text")).alias("words")) \
         .mapInArrow(_compare(width, similarity),
                     f"id {id_type}, start_word long, n_words long, "
-                    f"source_id {id_type}, source_start_word long") \
-        .withColumnRenamed("id", id_col)
+                    f"source_id {id_type}, source_start_word long, name long")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

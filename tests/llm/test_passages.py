@@ -43,6 +43,22 @@ def test_no_repeated_stretch_is_missed(spark):
                 assert set(range(start, start + 50)) <= found.get(i, set()), (i, start)
 
 
+def test_a_text_with_most_of_a_passage_does_not_hide_one_with_all_of_it(spark):
+    # Made-up passages of 50 words: the first text lacks 4 of them, at the start or at the end.
+    rows, whole = [], {}
+    for n in range(0, 400, 4):
+        passage, cut = RNG.choices(WORDS, k=50), RNG.choice([slice(4, 50), slice(0, 46), slice(2, 48)])
+        for k, part in enumerate((passage[cut], passage, passage)):
+            rows.append((n + k, " ".join(RNG.choices(WORDS, k=60) + part + RNG.choices(WORDS, k=60))))
+        whole[n + 2] = (n + 1, 60, 50, 60)
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert len(found) == len(whole)
+    for r in found:
+        source, start, words, there = whole[r["doc_id"]]
+        assert r["source_id"] == source and r["start_word"] <= start and r["source_start_word"] <= there
+        assert r["start_word"] + r["n_words"] >= start + words
+
+
 def test_edited_passages_are_mostly_found(spark):
     rows, passages = [], []
     for n in range(200):
