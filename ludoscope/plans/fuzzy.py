@@ -1,14 +1,12 @@
 """Near-miss title matches between sales and catalogue (edit distance <= 2).
 
 Comparing every sales title with every catalogue title does not scale, so
-candidates come from an exact filter (the partition scheme of Pass-Join,
-Li et al., VLDB 2011): split each catalogue title of length l into k + 1
-segments; if two titles are within edit distance k, one segment appears
-unchanged in the other title, shifted by at most k positions. Each sales
-title therefore probes a constant number of substrings (lengths l - k ..
-l + k, k + 1 segments, 2k + 1 shifts), and an equi-join on (length,
-segment number, text) finds every candidate pair. Candidates are then
-verified with Spark's bounded ``levenshtein``.
+candidates come from an exact filter (after the partition scheme of Pass-Join,
+Li et al., VLDB 2011): cut a title into k + 2 segments; k edits leave at least two
+of them unchanged, each shifted by as many positions as there were edits before
+it. An equi-join on the length and two segments therefore finds every candidate
+pair. Two segments are half a title, so titles that share less, such as a common
+first word, are not compared. Candidates are then verified with Spark's bounded ``levenshtein``.
 """
 
 from __future__ import annotations
@@ -35,32 +33,51 @@ def _segment(length: Column, i: Column, parts: int) -> tuple[Column, Column]:
     return start, size
 
 
+def _survivors(k: int) -> list[tuple[int, int, int, int, int]]:
+    """How two of ``k`` + 2 segments can outlast ``k`` edits: (segment, segment, their shifts, growth).
+
+    The text's start, both segments and its end each shift by an edit at least per position.
+    """
+    near = range(-k, k + 1)
+    return [(i, j, a, b, grown) for i in range(k + 2) for j in range(i + 1, k + 2)
+            for a in near for b in near for grown in near if abs(a) + abs(b - a) + abs(grown - b) <= k]
+
+
+def candidates(left: DataFrame, right: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
+    """Pairs (l, r) that share two segments: all within edit distance ``k`` and few others.
+
+    A pair can come several times.
+    """
+    def key(text: str, length: Column, one: Column, two: Column, shifts: tuple[Column, Column]) -> Column:
+        pieces = []
+        for i, shift in zip((one, two), shifts):
+            start, size = _segment(length, i, k + 2)
+            pieces.append(F.substring(F.col(text), start + shift + 1, size))
+        return F.xxhash64(length, one, two, *pieces).alias("key")
+
+    def each(ways: list[tuple[int, ...]], names: str) -> Column:
+        return F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names.split(), way)]) for way in ways]))
+
+    kept = left.select(F.col("s").alias("l"), each(sorted({w[:2] for w in _survivors(k)}), "one two")) \
+        .select("l", key("l", F.length("l"), F.col("one"), F.col("two"), (F.lit(0), F.lit(0))))
+    length = F.length("r") - F.col("grown")
+    ends = [sum(_segment(length, F.col(i), k + 2), F.col(shift)) for i, shift in (("one", "a"), ("two", "b"))]
+    starts = [_segment(length, F.col(i), k + 2)[0] + F.col(shift) for i, shift in (("one", "a"), ("two", "b"))]
+    sought = right.select(F.col("s").alias("r"), each(_survivors(k), "one two a b grown")) \
+        .where((length > 0) & (F.least(*starts) >= 0) & (F.greatest(*ends) <= F.length("r"))) \
+        .select("r", key("r", length, F.col("one"), F.col("two"), (F.col("a"), F.col("b")))).distinct()
+    return kept.join(sought.hint("merge"), "key").select("l", "r")
+
+
 def near_matches(left: DataFrame, right: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
     """Pairs (l, r) of distinct strings within edit distance ``k``, with the distance.
 
-    ``left`` and ``right`` each have one string column ``s`` (distinct values).
+    ``left`` and ``right`` each have one string column ``s`` (distinct values). ``right``
+    should be the smaller one, as more is looked up for each of its strings.
     """
-    parts = k + 1
-    index = right.select(F.col("s").alias("r"), F.length("s").alias("len")) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("seg"))
-    r_start, r_size = _segment(F.col("len"), F.col("seg"), parts)
-    index = index.select("r", "len", "seg",
-                         F.substring(F.col("r"), r_start + 1, r_size).alias("piece"))
-    probe = left.select(F.col("s").alias("l"), F.length("s").alias("l_len")) \
-        .select("*", F.explode(F.sequence(F.lit(-k), F.lit(k))).alias("_dl")) \
-        .withColumn("len", F.col("l_len") + F.col("_dl")) \
-        .where(F.col("len") >= parts) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("seg"))
-    p_start, p_size = _segment(F.col("len"), F.col("seg"), parts)
-    probe = probe.withColumn("_start", p_start).withColumn("_size", p_size) \
-        .select("*", F.explode(F.sequence(F.lit(-k), F.lit(k))).alias("_shift")) \
-        .withColumn("_at", F.col("_start") + F.col("_shift")) \
-        .where((F.col("_at") >= 0) & (F.col("_at") + F.col("_size") <= F.col("l_len"))) \
-        .select("l", "len", "seg", F.substring(F.col("l"), F.col("_at") + 1, F.col("_size")).alias("piece"))
-    pairs = probe.join(index, ["len", "seg", "piece"]).select("l", "r").distinct() \
-        .where(F.col("l") != F.col("r"))
-    scored = pairs.withColumn("distance", F.levenshtein("l", "r", k))
-    return scored.where((F.col("distance") >= 0) & (F.col("distance") <= k))
+    return candidates(left, right, k).where(F.col("l") != F.col("r")) \
+        .select("l", "r", F.levenshtein("l", "r", k).alias("distance")) \
+        .where(F.col("distance").between(0, k)).distinct()
 
 
 def fuzzy_title_match(stg_sales: DataFrame, stg_catalog: DataFrame,

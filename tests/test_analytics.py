@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ def test_near_matches_equal_brute_force(spark):
     assert got == want
 
 
+def test_titles_that_share_a_third_are_not_compared(spark):
+    rng = random.Random(3)
+    left, right = ([("the garden " + "".join(rng.choices("abcdefghij", k=19)),) for _ in range(300)] for _ in range(2))
+    right.append((left[0][0] + "s",))
+    pairs = fuzzy.candidates(spark.createDataFrame(left, "s string"), spark.createDataFrame(right, "s string"))
+    assert 0 < pairs.count() < 300
+
+
 def test_fuzzy_title_match_equals_reference_sql(spark):
     root = data_dir("sf0.01")
     got = normalise(fuzzy.fuzzy_title_match_query(spark, root).collect())
