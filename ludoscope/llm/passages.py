@@ -276,13 +276,17 @@ def _stretch_names(values: np.ndarray, starts: np.ndarray, width: int) -> np.nda
 
 
 def _compare(width: int, similarity: float):
-    """Passages of each pair of texts; rows with a name are stretches to be matched by all their words."""
+    """Passages of each pair of texts; rows with a name are stretches to be matched by all their words.
+
+    Those that no passage covers yet are open.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task", 2_000):
             values, ends = shingles(table["words"].combine_chunks())
             task, is_source = table["task"].to_numpy(), table["spots"].is_null().to_numpy()
             row, start, words, source, source_start = [], [], [], [], []
             name, named, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            is_open = [np.zeros(0, bool)]
             at: dict[tuple, list[int]] = {}
             for s in np.flatnonzero(is_source).tolist():
                 at.setdefault((task[s], table["id"][s]), []).append(s)
@@ -291,23 +295,31 @@ def _compare(width: int, similarity: float):
                 for s in at[task[k], table["source_id"][k]]:
                     a, b = values[ends[k]:ends[k + 1]], values[ends[s]:ends[s + 1]]
                     runs = _equal_runs(a, b, spots)
+                    passages = _passages(runs, width, similarity)
                     for text, of, side in ((a, k, 0), (b, s, 1)):
                         starts = _beyond(runs, width, len(text), side)
                         name.append(_stretch_names(text, starts, width))
                         named.append(np.full(len(starts), of)), place.append(starts)
-                    for first, last, there in _passages(runs, width, similarity):
+                        # The source's own stretches are looked for where it is compared with its source.
+                        left = np.full(len(starts), side == 0)
+                        for first, last, _ in passages:
+                            left &= (starts < first) | (starts + width - 1 > last)
+                        is_open.append(left)
+                    for first, last, there in passages:
                         row.append(k), source.append(s), start.append(first)
                         words.append(last - first + SIZE), source_start.append(there)
             ids = table["id"].combine_chunks()
-            columns = ["id", "start_word", "n_words", "source_id", "source_start_word", "name"]
+            columns = ["id", "start_word", "n_words", "source_id", "source_start_word", "name", "is_open"]
             none = pa.nulls(len(row), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), pa.array(words, pa.int64()),
-                 ids.take(pa.array(source, pa.int64())), pa.array(source_start, pa.int64()), none], columns)
-            name, named, place = map(np.concatenate, (name, named, place))
+                 ids.take(pa.array(source, pa.int64())), pa.array(source_start, pa.int64()), none,
+                 none.cast(pa.bool_())], columns)
+            name, named, place, is_open = map(np.concatenate, (name, named, place, is_open))
             none = pa.nulls(len(name), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(named)), pa.array(place), none, ids.take(none), none, pa.array(name)], columns)
+                [ids.take(pa.array(named)), pa.array(place), none, ids.take(none), none, pa.array(name),
+                 pa.array(is_open)], columns)
     return run
 
 
@@ -335,10 +347,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     found = stored(_compared(named, pairs, width, similarity), "passages")
 
-    # Texts that hold a whole stretch are linked to the first of them, where they weren't compared yet.
-    stretches = found.where("name IS NOT NULL").select("name", "id", F.col("start_word").alias("at"))
+    # Texts with an open stretch are linked to the first that holds it, where they weren't compared yet.
+    stretches = found.where("name IS NOT NULL").select("name", "id", F.col("start_word").alias("at"), "is_open")
     first = stretches.groupBy("name").agg(F.min(F.struct("id", "at")).alias("first"))
-    links = stretches.join(first, "name").where("id != first.id").select(
+    links = stretches.where("is_open").join(first, "name").where("id != first.id").select(
         "id", F.col("first.id").alias("source_id"),
         F.struct((F.col("first.at") - F.col("at")).alias("shift"),
                  F.floor(F.col("at") / BLOCK).alias("block")).alias("spot"))
@@ -346,7 +358,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
         .where(~F.coalesce(F.array_contains("spots", F.col("spot")), F.lit(False))) \
         .groupBy("id", "source_id").agg(F.collect_set("spot").alias("spots"))
     return found.unionByName(_compared(named, stored(more, "more-pairs"), width, similarity)) \
-        .where("name IS NULL").drop("name").withColumnRenamed("id", id_col)
+        .where("name IS NULL").drop("name", "is_open").withColumnRenamed("id", id_col)
 
 
 def _compared(texts: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -361,7 +373,7 @@ def _compared(texts: DataFrame, pairs: DataFrame, width: int, similarity: float)
         .select("task", "id", "source_id", "spots", word_hashes(F.col("text")).alias("words")) \
         .mapInArrow(_compare(width, similarity),
                     f"id {id_type}, start_word long, n_words long, "
-                    f"source_id {id_type}, source_start_word long, name long")
+                    f"source_id {id_type}, source_start_word long, name long, is_open boolean")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
