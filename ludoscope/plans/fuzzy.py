@@ -2,71 +2,71 @@
 
 Comparing every sales title with every catalogue title does not scale, so
 candidates come from an exact filter (after the partition scheme of Pass-Join,
-Li et al., VLDB 2011): cut a title into k + 2 segments; k edits leave at least two
-of them unchanged, each shifted by as many positions as there were edits before
-it. An equi-join on the length and two segments therefore finds every candidate
-pair. Two segments are half a title, so titles that share less, such as a common
-first word, are not compared. Candidates are then verified with Spark's bounded ``levenshtein``.
+Li et al., VLDB 2011): cut a title into k + 4 segments; k edits fall into at most k of
+them and leave the rest as it was, each piece shifted by the edits before
+it. An equi-join on the length and all that is left without k segments therefore finds
+every candidate pair. For two edits that is two thirds of a title, so titles that share a
+common beginning, ending or both are not compared. Only hashes are shuffled; candidates are
+then verified with Spark's bounded ``levenshtein``.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoscope.functions.text import loose_title
 from ludoscope.plans import catalog, sales
+from ludoscope.session import stored
 
 MAX_DISTANCE = 2
 MIN_LENGTH = 5
+#: Segments of a title that are left as they were, however the edits fall.
+SPARED = 4
 
 
-def _segment(length: Column, i: Column, parts: int) -> tuple[Column, Column]:
-    """(start, size) of segment ``i`` when a string of ``length`` is cut in ``parts``.
+def _ways(k: int) -> list[tuple[int, ...]]:
+    """How ``k`` edits can spare the other segments: the ``k`` segments left out, then the shift after each.
 
-    The first ``parts - length % parts`` segments have the shorter size.
+    Every run of left-out segments need hold no more edits than segments: further edits in
+    one segment are counted for its neighbours. So what follows a run is shifted by its length at most.
     """
-    base = F.floor(length / parts).cast("int")
-    longer_from = F.lit(parts) - length % parts
-    start = i * base + F.greatest(F.lit(0), i - longer_from)
-    size = base + F.when(i >= longer_from, 1).otherwise(0)
-    return start, size
+    def shifts(out: tuple[int, ...], run: int, before: int) -> list[tuple[int, ...]]:
+        if len(out) > 1 and out[1] == out[0] + 1:  # nothing stands between the two
+            return [(0, *rest) for rest in shifts(out[1:], run + 1, before)]
+        after = range(before - run, before + run + 1)
+        return [(a, *rest) for a in after for rest in (shifts(out[1:], 1, a) if len(out) > 1 else [()])]
+    return [out + way for out in combinations(range(k + SPARED), k) for way in shifts(out, 1, 0)]
 
 
-def _survivors(k: int) -> list[tuple[int, int, int, int, int]]:
-    """How two of ``k`` + 2 segments can outlast ``k`` edits: (segment, segment, their shifts, growth).
+def _keys(texts: DataFrame, name: str, k: int, ways: list[tuple[int, ...]]) -> DataFrame:
+    """(``name``, key) for each way: hashes of a text ``s`` and of what it keeps without the left-out segments.
 
-    The text's start, both segments and its end each shift by an edit at least per position.
+    The segments are those of the unedited text, which is shorter by the last shift.
     """
-    near = range(-k, k + 1)
-    return [(i, j, a, b, grown) for i in range(k + 2) for j in range(i + 1, k + 2)
-            for a in near for b in near for grown in near if abs(a) + abs(b - a) + abs(grown - b) <= k]
+    names = [*[f"out{i}" for i in range(k)], *[f"shift{i}" for i in range(k)]]
+    each = F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, way)]) for way in ways]))
+    length, parts = F.length("s") - F.col(names[-1]), k + SPARED
 
+    def start(i: Column) -> Column:
+        """Where segment ``i`` starts; the last ``length % parts`` segments are longer by one."""
+        return i * F.floor(length / parts).cast("int") + F.greatest(F.lit(0), i - parts + length % parts)
 
-def candidates(left: DataFrame, right: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs (l, r) that share two segments: all within edit distance ``k`` and few others.
+    starts = [F.lit(0), *[start(F.col(n) + 1) for n in names[:k]]]
+    ends = [*[start(F.col(n)) for n in names[:k]], length]
+    pieces = [F.substring("s", first + shift + 1, end - first)
+              for first, end, shift in zip(starts, ends, [F.lit(0), *map(F.col, names[k:])])]
+    return texts.select("s", each).where(length >= 0) \
+        .select(F.xxhash64("s").alias(name), F.xxhash64(length, *names[:k], *pieces).alias("key"))
 
-    A pair can come several times.
-    """
-    def key(text: str, length: Column, one: Column, two: Column, shifts: tuple[Column, Column]) -> Column:
-        pieces = []
-        for i, shift in zip((one, two), shifts):
-            start, size = _segment(length, i, k + 2)
-            pieces.append(F.substring(F.col(text), start + shift + 1, size))
-        return F.xxhash64(length, one, two, *pieces).alias("key")
-
-    def each(ways: list[tuple[int, ...]], names: str) -> Column:
-        return F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names.split(), way)]) for way in ways]))
-
-    kept = left.select(F.col("s").alias("l"), each(sorted({w[:2] for w in _survivors(k)}), "one two")) \
-        .select("l", key("l", F.length("l"), F.col("one"), F.col("two"), (F.lit(0), F.lit(0))))
-    length = F.length("r") - F.col("grown")
-    ends = [sum(_segment(length, F.col(i), k + 2), F.col(shift)) for i, shift in (("one", "a"), ("two", "b"))]
-    starts = [_segment(length, F.col(i), k + 2)[0] + F.col(shift) for i, shift in (("one", "a"), ("two", "b"))]
-    sought = right.select(F.col("s").alias("r"), each(_survivors(k), "one two a b grown")) \
-        .where((length > 0) & (F.least(*starts) >= 0) & (F.greatest(*ends) <= F.length("r"))) \
-        .select("r", key("r", length, F.col("one"), F.col("two"), (F.col("a"), F.col("b")))).distinct()
-    return kept.join(sought.hint("merge"), "key").select("l", "r")
+
+def candidates(left: DataFrame, right: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
+    """Hashes (l, r) of texts that are equal but for ``k`` segments: all within edit distance ``k`` and few others."""
+    plain = [(*out, *[0] * k) for out in combinations(range(k + SPARED), k)]
+    return _keys(left, "l", k, plain).join(_keys(right, "r", k, _ways(k)).hint("merge"), "key") \
+        .select("l", "r").distinct()
 
 
 def near_matches(left: DataFrame, right: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
@@ -75,9 +75,12 @@ def near_matches(left: DataFrame, right: DataFrame, k: int = MAX_DISTANCE) -> Da
     ``left`` and ``right`` each have one string column ``s`` (distinct values). ``right``
     should be the smaller one, as more is looked up for each of its strings.
     """
-    return candidates(left, right, k).where(F.col("l") != F.col("r")) \
+    left, right = stored(left, "left-texts"), stored(right, "right-texts")
+    pairs = candidates(left, right, k).withColumnsRenamed({"l": "_l", "r": "_r"})
+    return pairs.join(left.select(F.xxhash64("s").alias("_l"), F.col("s").alias("l")), "_l") \
+        .join(right.select(F.xxhash64("s").alias("_r"), F.col("s").alias("r")), "_r").where("l != r") \
         .select("l", "r", F.levenshtein("l", "r", k).alias("distance")) \
-        .where(F.col("distance").between(0, k)).distinct()
+        .where(F.col("distance").between(0, k))
 
 
 def fuzzy_title_match(stg_sales: DataFrame, stg_catalog: DataFrame,

@@ -40,6 +40,30 @@ def test_titles_that_share_a_third_are_not_compared(spark):
     assert 0 < pairs.count() < 300
 
 
+def test_titles_that_share_beginning_and_end_are_not_compared(spark):
+    rng = random.Random(4)
+    left, right = ([("the garden" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16)) + "night tale",)
+                    for _ in range(300)] for _ in range(2))
+    right.append((left[0][0][1:],))
+    pairs = fuzzy.candidates(spark.createDataFrame(left, "s string"), spark.createDataFrame(right, "s string"))
+    assert 0 < pairs.count() < 300
+
+
+def test_near_matches_find_edits_anywhere(spark):
+    rng = random.Random(5)
+
+    def edited(text: str) -> str:
+        for _ in range(2):
+            at, new = rng.randint(0, len(text)), rng.choice(["", "x", "ab"])
+            text = text[:at] + new[:1] + text[at + rng.randint(0, 1):]
+        return text
+    left = sorted({"".join(rng.choices("ab c", k=rng.randint(1, 14))) for _ in range(150)})
+    right = sorted({edited(t) for t in left for _ in range(3)})
+    got = {tuple(r) for r in fuzzy.near_matches(spark.createDataFrame([(t,) for t in left], "s string"),
+                                                spark.createDataFrame([(t,) for t in right], "s string")).collect()}
+    assert got == {(a, b, lev(a, b)) for a in left for b in right if a != b and lev(a, b) <= 2}
+
+
 def test_fuzzy_title_match_equals_reference_sql(spark):
     root = data_dir("sf0.01")
     got = normalise(fuzzy.fuzzy_title_match_query(spark, root).collect())
