@@ -28,6 +28,18 @@ def test_each_rule_catches_its_violation(spark):
     assert [(r["value"], r["occurrences"]) for r in dups] == [("a", 2)]
 
 
+def test_breaking_values_sum_up_to_the_report(spark):
+    child = spark.createDataFrame([("a", "x"), ("a", None), ("b", "y"), ("b", "w"), ("b", "z"), (None, "z")],
+                                  "k string, fk string")
+    built = {"child": child, "parent": spark.createDataFrame([("x",), ("y",)], "pk string")}
+    checks = [Check("child", "k", UNIQUE), Check("child", "k", NOT_NULL), Check("parent", "pk", UNIQUE),
+              Check("child", "fk", RELATIONSHIPS, "parent", "pk"), Check("parent", "pk", NOT_NULL)]
+    want = quality.evaluate(checks, built)
+    got = quality.summary(checks, quality.breaking_values(checks, built))
+    assert got.dtypes == want.dtypes
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_there_are_38_declarations():
     assert len(contracts.CHECKS) == 38
     assert sum(c.rule == UNIQUE for c in contracts.CHECKS) == 11

@@ -21,6 +21,13 @@ def test_failed_write_leaves_the_published_version(spark, tmp_path):
     assert store.read("t").count() == 7
 
 
+def test_hash_keys_take_little_more_than_their_bits(spark, tmp_path):
+    keys = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("key"))
+    TableStore(spark, f"file://{tmp_path}/store").write("t", keys)
+    written = sum(f.stat().st_size for f in (tmp_path / "store" / "t").rglob("*.parquet"))
+    assert written < 20_000 * 24            # 16 bytes each, written as 32 characters
+
+
 def test_tables_are_published_together_and_measured_while_written(spark, tmp_path):
     store = TableStore(spark, f"file://{tmp_path}/store")
     a = store.write("a", spark.range(1), {"most": F.max("id")})
