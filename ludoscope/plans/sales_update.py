@@ -66,7 +66,7 @@ def write_update(store: TableStore, snapshot: DataFrame, seed: DataFrame) -> Upd
     titles = stored(changed_titles(old["vgsales"], snapshot), "changed-titles")
     new_seed = not (seed.exceptAll(old["platform_seed"]).isEmpty() and old["platform_seed"].exceptAll(seed).isEmpty())
     if titles.isEmpty() and not new_seed:
-        facts = _with_facts(titles, old, old)
+        facts = _with_facts(titles, old["fct_sales"], old["fct_sales"])
         return Update(old, {}, facts, facts)
 
     named = titles.where("game_name IS NOT NULL").select(*KEY)
@@ -92,20 +92,23 @@ def write_update(store: TableStore, snapshot: DataFrame, seed: DataFrame) -> Upd
                "fct_sales": ["changed_sales", "stg_sales"], "dim_genre": ["stg_sales"],
                "dim_publisher": ["stg_sales"], "dim_platform": ["stg_sales"]}
     built, paths = jobs.write_in_levels(store.spark, store, steps, depends)
-    facts = _with_facts(titles, old, built)
+    facts = _with_facts(titles, old["fct_sales"], sales.fact_sales(built["changed_sales"], seed))
     # With another platform seed, rows of unchanged titles can differ as well.
     every = built["fct_sales"].select("game_name", F.col("platform_code").alias("platform")).unionByName(
         titles.select(*KEY)).distinct()
-    return Update(built, {n: paths[n] for n in names}, facts, _with_facts(every, old, built) if new_seed else facts)
+    return Update(built, {n: paths[n] for n in names}, facts,
+                  _with_facts(every, old["fct_sales"], built["fct_sales"]) if new_seed else facts)
 
 
-def _with_facts(titles: DataFrame, old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+def _with_facts(titles: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """``titles`` with their fact rows ``before`` and ``after``, null where there is none."""
-    def facts(built: dict[str, DataFrame], name: str) -> DataFrame:
-        return built["fct_sales"].select("game_name", F.col("platform_code").alias("platform"),
-                                         F.struct(*sales.FCT_SALES_COLUMNS).alias(name))
-    return titles.where("game_name IS NOT NULL").join(facts(old, "before"), KEY, "left") \
-        .join(facts(new, "after"), KEY, "left")
+    named = titles.where("game_name IS NOT NULL")
+
+    def facts(fact: DataFrame, name: str) -> DataFrame:
+        # Rows of other titles are dropped first, so that few are shuffled.
+        return fact.select("game_name", F.col("platform_code").alias("platform"),
+                           F.struct(*sales.FCT_SALES_COLUMNS).alias(name)).join(named.select(*KEY), KEY, "left_semi")
+    return named.join(facts(old, "before"), KEY, "left").join(facts(new, "after"), KEY, "left")
 
 
 def publish_update(store: TableStore, update: Update, more: dict[str, str] | None = None) -> None:
