@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ludoscope.llm.shingles import SIZE, mix, shingles, whole_groups, word_hashes
 from ludoscope.session import stored
+from ludoscope.sinks.buckets import save_in_buckets
 
 MIN_WORDS = 50
 SIMILARITY = 0.8
@@ -57,8 +58,20 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     Texts stand end to end in ``hashes`` with a zero around each. Returns the places of the
     least hashes and, for each, the first and last start of the stretches of just ``width``
     that it names. A node's subtree in the Cartesian tree ends at the nearest smaller hashes,
-    which pointer jumping finds for all nodes at once.
+    which pointer jumping finds for all nodes at once. Only the top of the tree is built: a
+    node with a wide subtree is the least of half a stretch to its left or right, and so are
+    the nodes where that subtree ends, as theirs are wider still.
     """
+    half = width // 2 + 1
+    least_of, size = hashes, 1
+    while size < half:  # the least of the ``size`` hashes from each place on
+        step = min(size, half - size)
+        least_of, size = np.minimum(least_of[:-step], least_of[step:]), size + step
+    top = hashes == 0
+    top[:len(least_of)] |= hashes[:len(least_of)] == least_of
+    top[half - 1:] |= hashes[half - 1:] == least_of
+    place = np.flatnonzero(top)
+    hashes = hashes[place]
     before, after = np.arange(len(hashes)) - 1, np.arange(len(hashes)) + 1
     live = np.flatnonzero(hashes)
     left = live[hashes[before[live]] > hashes[live]]
@@ -69,13 +82,16 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     while len(right):
         after[right] = after[after[right]]
         right = right[hashes[after[right]] >= hashes[right]]
-    least = live[after[live] - before[live] > width]
-    return least, np.maximum(before[least] + 1, least - width + 1), np.minimum(least, after[least] - width)
+    least, before, after = place[live], place[before[live]], place[after[live]]
+    wide = after - before > width
+    least, before, after = least[wide], before[wide], after[wide]
+    return least, np.maximum(before + 1, least - width + 1), np.minimum(least, after - width)
 
 
 def _agreeing(one: tuple, two: tuple, hashes: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Interval join: a name for each run of stretches with the same two least hashes, and its place."""
-    starts = np.unique(np.concatenate([one[1], two[1]]))
+    starts = np.sort(np.concatenate([one[1], two[1]]), kind="stable")  # merges two sorted lists
+    starts = starts[np.diff(starts, prepend=-1) > 0]
     first, second = (np.searchsorted(w[1], starts, side="right") - 1 for w in (one, two))
     names = mix(hashes[0][one[0][first]] * ODD + hashes[1][two[0][second]])
     return names, one[0][first]
@@ -126,15 +142,21 @@ def _first_bearers(width: int):
                 values, ends = shingles(batch["words"].slice(at, 1000))
                 if len(values):
                     name, row, place = _names(values, ends, width)
-                    found.append((name, row + at, place))
+                    if len(name):  # else all these texts are short
+                        found.append((name, row + at, place))
             if not found:
                 continue
             name, row, place = map(np.concatenate, zip(*found))
             ids = batch["id"]
             rank = np.empty(len(ids), np.int64)
             rank[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
-            order = np.lexsort((place, rank[row], name))
+            order = np.argsort(name)
             name, row, place = name[order], row[order], place[order]
+            same = name[1:] == name[:-1]
+            # Most names have one bearer; only the bearers of the others are put in order.
+            shared = np.flatnonzero(np.append(same, False) | np.append(False, same))
+            order = shared[np.lexsort((place[shared], rank[row[shared]], name[shared]))]
+            row[shared], place[shared] = row[order], place[order]
             # A text that repeats itself bears a name in several places.
             again = (name[1:] == name[:-1]) & (row[1:] == row[:-1]) & (place[1:] // APART == place[:-1] // APART)
             kept = np.flatnonzero(np.concatenate([[True], ~again]))
@@ -345,7 +367,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     pairs = stored(links.where("id != source_id").groupBy("id", "source_id")
                    .agg(F.collect_set(F.struct("shift", "block")).alias("spots")), "pairs")
 
-    found = stored(_compared(named, pairs, width, similarity), "passages")
+    # Both comparisons look texts up by id, so the texts are shuffled once for the two of them.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = save_in_buckets(named, "texts", "id", partitions)
+    found = stored(_compared(texts, pairs, width, similarity), "passages")
 
     # Texts with an open stretch are linked to the first that holds it, where they weren't compared yet.
     stretches = found.where("name IS NOT NULL").select("name", "id", F.col("start_word").alias("at"), "is_open")
@@ -357,7 +382,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     more = links.join(pairs, ["id", "source_id"], "left") \
         .where(~F.coalesce(F.array_contains("spots", F.col("spot")), F.lit(False))) \
         .groupBy("id", "source_id").agg(F.collect_set("spot").alias("spots"))
-    return found.unionByName(_compared(named, stored(more, "more-pairs"), width, similarity)) \
+    return found.unionByName(_compared(texts, stored(more, "more-pairs"), width, similarity)) \
         .where("name IS NULL").drop("name", "is_open").withColumnRenamed("id", id_col)
 
 

@@ -7,6 +7,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
+from ludoscope.llm import passages
 from ludoscope.llm.passages import _names, common_passages, compact_windows, repeated_passages
 
 RNG = random.Random(23)
@@ -25,6 +26,14 @@ def test_compact_windows_name_every_stretch():
                          if hashes[s:s + width].all()}
 
 
+def test_texts_are_shuffled_once_for_both_comparisons(spark, monkeypatch):
+    texts, real = [], passages._compared
+    monkeypatch.setattr(passages, "_compared", lambda docs, *rest: (texts.append(docs), real(docs, *rest))[1])
+    repeated_passages(spark.createDataFrame([(1, LINES[0]), (2, LINES[1])], "doc_id long, text string"))
+    first, second = (set(t.inputFiles()) for t in texts)
+    assert first and first == second
+
+
 def test_no_repeated_stretch_is_missed(spark):
     # Texts of common lines, copies, and a text that repeats one word.
     texts = ["\n".join(RNG.choices(LINES, k=RNG.randint(1, 12))) for _ in range(300)]
