@@ -145,3 +145,10 @@ def test_games_that_later_runs_lack_are_stale(spark):
     got = sorted(tuple(r) for r in catalog_update.stale_games(landed).collect())
     assert got == [(1, "G1 in 1", 1, 2, True, True), (2, "G2 in 2", 2, 1, True, False)]  # run 3 failed
     assert catalog_update.stale_games(landed.limit(0)).count() == 0
+
+
+def test_responses_are_parsed_once(spark, tmp_path, monkeypatch):
+    landed, parsed, real = tables.api_pages(spark, data_dir("sf0.001")), [], pages.quarantine
+    monkeypatch.setattr(pages, "quarantine", lambda decoded: (parsed.append(decoded), real(decoded))[1])
+    catalog_update.write_update(spark, TableStore(spark, f"file://{tmp_path}"), landed)
+    assert not set(parsed[0].inputFiles()) & set(landed.inputFiles())
