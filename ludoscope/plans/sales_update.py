@@ -73,23 +73,20 @@ def write_update(store: TableStore, snapshot: DataFrame, seed: DataFrame) -> Upd
     again = snapshot.join(named, (trim_spaces(snapshot["NAME"]) == named["game_name"])
                           & (trim_spaces(snapshot["PLATFORM"]) == named["platform"]), "left_semi")
 
-    def replaced(name: str, rows: DataFrame, platform: str) -> DataFrame:
-        gone = named.withColumnRenamed("platform", platform)
-        return old[name].join(gone, ["game_name", platform], "left_anti").select(rows.columns).unionByName(rows)
-
     steps = {
         "vgsales": lambda t: snapshot,
         "platform_seed": lambda t: seed,
         "changed_sales": lambda t: sales.stage_sales(again),
-        "stg_sales": lambda t: replaced("stg_sales", t["changed_sales"], "platform"),
-        "fct_sales": lambda t: sales.fact_sales(t["stg_sales"], seed) if new_seed else replaced(
-            "fct_sales", sales.fact_sales(t["changed_sales"], seed), "platform_code"),
+        "stg_sales": lambda t: old["stg_sales"].join(named, KEY, "left_anti").select(
+            t["changed_sales"].columns).unionByName(t["changed_sales"]),
+        # Each row follows from its staged row alone, which takes no shuffle.
+        "fct_sales": lambda t: sales.fact_sales(t["stg_sales"], seed),
         "dim_genre": lambda t: sales.dim_genre(t["stg_sales"]),
         "dim_publisher": lambda t: sales.dim_publisher(t["stg_sales"]),
         "dim_platform": lambda t: sales.dim_platform(t["stg_sales"], seed),
     }
     depends = {"vgsales": [], "platform_seed": [], "changed_sales": [], "stg_sales": ["changed_sales"],
-               "fct_sales": ["changed_sales", "stg_sales"], "dim_genre": ["stg_sales"],
+               "fct_sales": ["stg_sales"], "dim_genre": ["stg_sales"],
                "dim_publisher": ["stg_sales"], "dim_platform": ["stg_sales"]}
     built, paths = jobs.write_in_levels(store.spark, store, steps, depends)
     facts = _with_facts(titles, old["fct_sales"], sales.fact_sales(built["changed_sales"], seed))
@@ -106,8 +103,9 @@ def _with_facts(titles: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
 
     def facts(fact: DataFrame, name: str) -> DataFrame:
         # Rows of other titles are dropped first, so that few are shuffled.
-        return fact.select("game_name", F.col("platform_code").alias("platform"),
-                           F.struct(*sales.FCT_SALES_COLUMNS).alias(name)).join(named.select(*KEY), KEY, "left_semi")
+        return fact.join(named.select("game_name", F.col("platform").alias("platform_code")),
+                         ["game_name", "platform_code"], "left_semi").select(
+            "game_name", F.col("platform_code").alias("platform"), F.struct(*sales.FCT_SALES_COLUMNS).alias(name))
     return named.join(facts(old, "before"), KEY, "left").join(facts(new, "after"), KEY, "left")
 
 

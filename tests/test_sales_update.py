@@ -148,3 +148,16 @@ def test_odd_lines_are_compared_whole(spark):
     got = {(r[0], r[1]): (r[2], r[3]) for r in sales_update.changed_titles(rows, other)
            .where("game_name IS NOT NULL").collect()}
     assert got == differing_titles(rows, other)
+
+
+def test_stored_fact_is_not_read_to_write_the_new_one(spark, snapshots, seed, tmp_path, monkeypatch):
+    store = TableStore(spark, f"file://{tmp_path}")
+    jobs.load_sales(store, snapshots[0].limit(50), seed)
+    before, inputs, write = set(store.read("fct_sales").inputFiles()), {}, store.write
+
+    def noted(name, df, *more):
+        inputs[name] = set(df.inputFiles())
+        return write(name, df, *more)
+    monkeypatch.setattr(store, "write", noted)
+    sales_update.update_sales(store, snapshots[1].limit(50), seed)
+    assert inputs["fct_sales"] and not inputs["fct_sales"] & before
