@@ -8,7 +8,7 @@ heavily skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoscope.functions import title_key
@@ -32,10 +32,13 @@ def title_pairs(fct_sales: DataFrame, fct_catalog: DataFrame,
     """Every (sales row, catalogue game) pair with equal normalised titles.
 
     ``catalog_cols`` maps catalogue column -> output name. A title held by
-    several catalogue games yields one pair per game.
+    several catalogue games yields one pair per game. Facts saved in equal
+    buckets of their normalised ``title`` are joined without a shuffle.
     """
-    left = fct_sales.select(*sales_cols, title_key("game_name").alias("_title"))
-    right = fct_catalog.select(title_key("game_name").alias("_title"),
+    def title(fact: DataFrame) -> Column:
+        return (F.col("title") if "title" in fact.columns else title_key("game_name")).alias("_title")
+    left = fct_sales.select(*sales_cols, title(fct_sales))
+    right = fct_catalog.select(title(fct_catalog),
                                *[F.col(c).alias(a) for c, a in catalog_cols.items()])
     return left.join(right, "_title", "inner").drop("_title")
 

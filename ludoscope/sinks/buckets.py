@@ -11,15 +11,15 @@ from ludoscope.session import fresh_dir
 BUCKETS = 64
 
 
-def save_in_buckets(df: DataFrame, name: str, key: str, buckets: int = BUCKETS) -> DataFrame:
+def save_in_buckets(df: DataFrame, name: str, key: str, buckets: int = BUCKETS, **options: str) -> DataFrame:
     """Save ``df`` as a table in buckets of ``key``, one file each, and return the table.
 
     Tables saved with the same number of buckets are joined or grouped on their keys without
     a shuffle, as often as needed. The table's name starts with ``name`` and is new each time.
     Its files lie below the session's shared folder. All rows of a key share a bucket, so
-    this is for keys that are spread well.
+    this is for keys that are spread well. ``options`` go to the writer.
     """
     table = f"{name}_{uuid.uuid4().hex}"
     df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) \
-        .option("path", fresh_dir(df.sparkSession, name)).saveAsTable(table)
+        .options(**options, path=fresh_dir(df.sparkSession, name)).saveAsTable(table)
     return df.sparkSession.table(table)

@@ -28,6 +28,13 @@ def test_each_rule_catches_its_violation(spark):
     assert [(r["value"], r["occurrences"]) for r in dups] == [("a", 2)]
 
 
+def test_repeated_values_keep_their_text(spark):
+    values = ["0aff", "0AFF", "0afF", "aff", "12", "", "x", " 12", "é", "0"]
+    table = spark.createDataFrame([(v,) for v in values * 2 + ["once", "0a", None, None]], "k string")
+    found = quality.unique_violations([Check("t", "k", UNIQUE)], {"t": table}).collect()
+    assert sorted((r["value"], r["occurrences"]) for r in found) == sorted((v, 2) for v in values)
+
+
 def test_breaking_values_sum_up_to_the_report(spark):
     child = spark.createDataFrame([("a", "x"), ("a", None), ("b", "y"), ("b", "w"), ("b", "z"), (None, "z")],
                                   "k string, fk string")
